@@ -64,3 +64,33 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    When the package is not installed on the cluster, it is zipped once per
+    session into the checkpoint root and added with ``addPyFile``, as
+    ``--py-files`` would.
+    """
+    import importlib.util
+    import shutil
+
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package_dir) or importlib.util.find_spec("newsloom") is None:
+        return
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    folder = (os.path.join(local_root, f"code-{uuid.uuid4().hex[:12]}") if "://" not in local_root
+              else tempfile.mkdtemp(prefix="newsloom-code-"))
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "newsloom")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="newsloom")
+    spark.sparkContext.addPyFile(archive)

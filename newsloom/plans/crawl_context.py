@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.config import checkpoint_root, job_dir
+from newsloom.config import checkpoint_root, job_dir, ship_code
 from newsloom.operators import articles as A
 from newsloom.operators.discovery import discover, source_days
 from newsloom.operators.translation import lookup_table
@@ -21,6 +21,7 @@ class Crawl:
         self.spark = spark
         self.data_dir = data_dir
         checkpoint_root(spark)
+        ship_code(spark)
 
     def out(self, name: str) -> str:
         return job_dir(self.spark, name)
