@@ -16,8 +16,8 @@ from newsloom.functions.urls import url_pieces, url_website
 
 
 def ok_response(status="http_status", body="body"):
-    """HTTP 200 with a body: the only download that can yield an article."""
-    return (F.col(status) == 200) & F.col(body).isNotNull()
+    """HTTP 200 with a body: the only download that can yield an article (never NULL)."""
+    return F.coalesce((F.col(status) == 200) & F.col(body).isNotNull(), F.lit(False))
 
 
 def utc_date(ts) -> F.Column:
