@@ -59,6 +59,7 @@ def save_frontier(frontier: DataFrame, root: str, run_date=None) -> None:
     if run_date is not None:
         day = frontier.where(F.col("run_date") == F.lit(_day(run_date)).cast("date"))
         (day.select("source", "source_rank", "pos", "url").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
          .partitionBy("source").parquet(day_path(root, run_date)))
     else:
         (frontier.select("run_date", "source", "source_rank", "pos", "url").write.mode("overwrite")

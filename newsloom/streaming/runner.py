@@ -21,7 +21,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
