@@ -37,22 +37,32 @@ def build_session(master: str = "local[*]", app_name: str = "newsloom",
     return spark
 
 
+_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a shared file system. Only a local session
     without the setting gets a fresh folder of its own, which is then registered
-    as the checkpoint folder so ``DataFrame.checkpoint()`` uses it too.
+    as the checkpoint folder so ``DataFrame.checkpoint()`` uses it too. An
+    already registered checkpoint folder is left as it is.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _ROOTS:
+        return _ROOTS[key]
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not root and current:
+        root = current
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="newsloom-")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        sc.setCheckpointDir(root)
+    _ROOTS[key] = root
     return root
 
 
