@@ -24,7 +24,9 @@ def test_upsert_is_idempotent_and_never_takes_failures(spark):
     once = TR.upsert_memory(existing, batch)
     twice = TR.upsert_memory(once.withColumn("source_lang", F.lit(None).cast("string"))
                              .withColumn("engine", F.lit("x")), batch)
-    as_set = lambda df: {(r.text, r.translated) for r in df.collect()}
+
+    def as_set(df):
+        return {(r.text, r.translated) for r in df.collect()}
     assert as_set(once) == {("a", "A2"), ("b", "B1"), ("c", "C1")}
     assert as_set(twice) == as_set(once)
 
