@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsloom.config import checkpoint_root
 from newsloom.operators import articles as A
 from newsloom.operators.discovery import discover
 from newsloom.operators.frontier import check_limit, limit_frontier
@@ -77,6 +78,7 @@ def daily_news_run(spark: SparkSession, data_dir: str, run_date: dt.date, paths:
                    limit: int | None = None, on_source_error: str = "fail") -> DataFrame:
     """Run one day end to end and return its stored article rows (source, pos, nine columns)."""
     limit = check_limit(limit)
+    checkpoint_root(spark)
     day = F.lit(run_date).cast("date")
     sources = crawl.active_sources(spark, data_dir)
     sf = crawl.sitemap_fetches(spark, data_dir)
@@ -86,7 +88,8 @@ def daily_news_run(spark: SparkSession, data_dir: str, run_date: dt.date, paths:
     saved = limit_frontier(storage.read_frontier(spark, paths.frontier, run_date), limit)
     pf = crawl.page_fetches(spark, data_dir).where(F.col("run_date") <= day)
     lookup = lookup_table(crawl.translation_memory(spark, data_dir))
-    scraped = A.scrape(saved, pf, lookup, sources)
+    # Saved once: the articles and the rejects are both written from it.
+    scraped = A.scrape(saved, pf, lookup, sources).checkpoint(eager=True)
     storage.save_days(A.article_table(scraped), paths.articles, run_date)
     rejects = source_rejects.select("run_date", "source", "url", "stage", "reason").unionByName(
         A.rejects(scraped))
@@ -117,6 +120,7 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
     after a batch's tables are, so finished days are never redone or doubled.
     ``max_batches`` stops early (as a stop would). Returns all stored days.
     """
+    checkpoint_root(spark)
     sources = crawl.active_sources(spark, data_dir)
     sf = crawl.sitemap_fetches(spark, data_dir)
     all_days = sorted(r.run_date for r in sf.select("run_date").distinct().collect())
@@ -133,7 +137,8 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
         _check_sources(source_rejects, on_source_error)
         storage.save_frontier(frontier, paths.frontier)
         saved = storage.read_frontier(spark, paths.frontier).where(in_batch)
-        scraped = A.scrape(saved, pf.where(F.col("run_date") <= F.lit(max(batch)).cast("date")), lookup, sources)
+        scraped = A.scrape(saved, pf.where(F.col("run_date") <= F.lit(max(batch)).cast("date")), lookup,
+                           sources).checkpoint(eager=True)
         storage.save_days(A.article_table(scraped), paths.articles)
         rejects = source_rejects.select("run_date", "source", "url", "stage", "reason").unionByName(
             A.rejects(scraped))

@@ -380,7 +380,7 @@ def scrape_daily_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.save_frontier(frontier, paths.frontier, day)
     saved = storage.read_frontier(spark, paths.frontier, day)
     pf = c.pf.where(F.col("run_date") <= F.lit(day))
-    scraped = A.scrape(saved, pf, c.lookup, c.sources)
+    scraped = A.scrape(saved, pf, c.lookup, c.sources).checkpoint(eager=True)
     storage.save_days(A.article_table(scraped), paths.articles, day)
     storage.save_days(source_rejects.unionByName(A.rejects(scraped)), paths.rejects, day)
     # Texts of the day's pages that the memory lacks: the work for the back end.
