@@ -38,7 +38,7 @@ def _valid(kind: str, found: Column) -> Column:
         return F.forall(F.split(found, r"\."), lambda part: F.regexp_replace(part, "^0+(?=[0-9])", "").rlike(
             r"^(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     if kind == "card":
-        return F.length(digits).between(12, 19) & F.luhn_check(digits)
+        return F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
@@ -113,6 +113,10 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+
 def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Spans of personal data in each row of `docs` (doc_id, text).
 
@@ -134,8 +138,7 @@ def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"].isin(list(BASE)))
     kept = F.filter("found", lambda s: F.concat_ws(":", s["kind"], s["votes"]).isin(accepted))
     return found.select(
-        "doc_id", *(F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in BASE),
+        "doc_id", *(_count(kind).alias(f"n_{kind}") for kind in BASE),
         F.sha2(_joined(base), 256).alias("base_sha256"), _joined(kept).alias("spans"))
 
 
