@@ -46,10 +46,10 @@ class Discriminant:
     """Gaussian per class, with its covariance shrunk towards the shared one and towards a multiple of I."""
 
     def __init__(self, moments: dict[int, tuple[float, np.ndarray, np.ndarray]], shrink: float, ridge: float) -> None:
-        total = sum(n for n, _, _ in moments.values())
+        total = sum(n for n, _, _ in moments.values()) or 1
         means = {c: s / n for c, (n, s, _) in moments.items()}
         scatter = {c: q - n * np.outer(means[c], means[c]) for c, (n, _, q) in moments.items()}
-        shared = sum(scatter.values()) / total
+        shared = sum(scatter.values(), np.zeros(())) / total
         self.classes = {}
         for c, (n, _, _) in moments.items():
             cov = (1 - shrink) * scatter[c] / n + shrink * shared
