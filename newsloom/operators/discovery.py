@@ -15,6 +15,7 @@ child has no usable download yields no rows and one reject.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,15 +95,14 @@ def discover(sources: DataFrame, sf: DataFrame, run_date: dt.date | None = None
     return frontier, rejects
 
 
-def recursive_discovery(sources: DataFrame, sf: DataFrame, max_depth: int = 16) -> DataFrame:
+def recursive_discovery(sources: DataFrame, sf: DataFrame) -> DataFrame:
     """Follow nested sitemap indexes to any depth; every reachable article URL.
 
     Each round joins the sitemaps reached so far with their usable downloads
     (one shuffle join per level); an index adds its locs as further sitemaps,
     a URL set adds its entries as article URLs at the current depth. A sitemap
     already visited for the site and day is not visited again, so cycles end.
-    ``max_depth`` only guards against unbounded nesting in malformed data; the
-    loop stops as soon as a level reaches no new sitemap.
+    The loop stops as soon as a level reaches no new sitemap.
     """
     checkpoint_root(sf.sparkSession)
     latest = latest_usable(sf).withColumn("kind", sm.root_local_name("body"))
@@ -114,7 +114,7 @@ def recursive_discovery(sources: DataFrame, sf: DataFrame, max_depth: int = 16)
                                             F.col("sitemap_url").alias("url"))
     visited = level.select("source_id", "run_date", "url")
     found = None
-    for depth in range(max_depth + 1):
+    for depth in count():
         reached = level.join(pages, ["source_id", "run_date", "url"])
         articles = reached.select("run_date", "source", F.explode("articles").alias("url"),
                                   F.lit(depth).alias("depth"))

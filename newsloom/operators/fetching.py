@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable
 
@@ -27,11 +28,30 @@ RESPONSE_SCHEMA = ("url string, host string, attempts int, fetched_at timestamp,
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 
+def _web_only() -> urllib.request.OpenerDirector:
+    """An opener without handlers for local files and other schemes, on redirects too."""
+    opener = urllib.request.OpenerDirector()
+    for handler in (urllib.request.ProxyHandler, urllib.request.HTTPHandler, urllib.request.HTTPSHandler,
+                    urllib.request.HTTPRedirectHandler, urllib.request.HTTPErrorProcessor,
+                    urllib.request.HTTPDefaultErrorHandler, urllib.request.UnknownHandler):
+        opener.add_handler(handler())
+    return opener
+
+
+def ascii_url(url: str) -> str:
+    """The URL with letters outside ASCII percent-encoded, and its host in its ASCII form."""
+    parts = urllib.parse.urlsplit(url)
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode("ascii")
+    keep = "%/:=&?~#+!$,;'@()*[]"
+    return urllib.parse.urlunsplit((parts.scheme, host, urllib.parse.quote(parts.path, keep),
+                                    urllib.parse.quote(parts.query, keep), ""))
+
+
 def http_transport(url: str, attempt: int, timeout: float, context: dict) -> tuple:
-    """Plain HTTP GET with the standard library."""
-    request = urllib.request.Request(url, headers={"User-Agent": "newsloom/0.1"})
+    """Plain HTTP or HTTPS GET with the standard library."""
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
+        request = urllib.request.Request(ascii_url(url), headers={"User-Agent": "newsloom/0.1"})
+        with _web_only().open(request, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8", errors="replace"), None
     except urllib.error.HTTPError as err:
         return err.code, None, str(err)

@@ -43,7 +43,7 @@ def predict_categories(model, test: DataFrame) -> DataFrame:
     return named.select("url", "label", "predicted")
 
 
-def topic_clusters(docs: DataFrame, k: int = 8, vocab_size: int = 5000, top_terms: int = 6,
+def topic_clusters(docs: DataFrame, k: int = 8, top_terms: int = 6,
                    seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Topics of article texts with LDA; each document gets its most likely topic.
 
@@ -52,7 +52,8 @@ def topic_clusters(docs: DataFrame, k: int = 8, vocab_size: int = 5000, top_term
     """
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{M}]+", toLowercase=True,
                                minTokenLength=3)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=2.0)
+    terms = tokenizer.transform(docs).select(F.explode("tokens").alias("term")).agg(F.count_distinct("term")).first()[0]
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(1, terms), minDF=1.0)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features",
               topicDistributionCol="topics")
     model = Pipeline(stages=[tokenizer, cv, lda]).fit(docs)

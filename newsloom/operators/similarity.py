@@ -60,18 +60,18 @@ def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
             .select("rep_a", "rep_b", (F.col("inter") / F.col("union")).cast("double").alias("sim")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     Min-label propagation over the edge table with pointer jumping; each
     round's labels are checkpointed to the shared checkpoint folder so the
-    lineage stays one round deep. Stops when no label changes.
+    lineage stays one round deep. Labels only decrease; it stops when none changes.
     """
     checkpoint_root(nodes.sparkSession)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.checkpoint(eager=True)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         sent = und.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         proposed = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: adopt the label of the current label.
@@ -83,7 +83,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed.isEmpty():
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def story_clusters(nodes: DataFrame, min_words: int = 4, num: int = 3, den: int = 5) -> DataFrame:

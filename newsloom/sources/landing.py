@@ -19,7 +19,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 # One record: unquoted runs, quoted fields (which may span lines) or a stray
 # quote, up to a line break or the end of the file.
 RECORD_PATTERN = r'((?:[^"\r\n]++|' + _QUOTED + r'|")*+)(?:\r\n|\n|\r|\z)'
-FIELD_PATTERN = r'(?:^|,)(' + _QUOTED + r'|[^,"]*+)'
+FIELD_PATTERN = r',(' + _QUOTED + r'|[^,"]*+)'
 VALID_RECORD_PATTERN = r'^(?:' + _QUOTED + r'|[^,"]*+)(?:,(?:' + _QUOTED + r'|[^,"]*+))*+\z'
 
 STANDARD_HEADER = list(ARTICLE_COLUMNS)
@@ -34,7 +34,8 @@ def records(content) -> Column:
 
 def fields(record: Column) -> Column:
     """Field values of one record, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    # With a comma in front every field starts with one, also an empty first field.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f))

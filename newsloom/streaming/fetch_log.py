@@ -37,16 +37,15 @@ def stream_page_articles(spark: SparkSession, log_path: str, lookup: DataFrame,
 
 
 def stream_fetch_errors_hourly(spark: SparkSession, log_path: str, store: str, checkpoint: str,
-                               allowed_lateness: str = "30 days", max_files: int | None = None) -> None:
+                               max_files: int | None = None) -> None:
     """Hourly (UTC) download and failure counts per host, late rows included.
 
-    The watermark trails the latest fetched_at by ``allowed_lateness``; state of
-    an hour is kept until then, so rows up to that late still count. Updated
-    windows are written per batch and the latest value of each window wins.
+    State never expires, so a row counts however late it arrives and a repeated
+    delivery never counts twice. Updated windows are written per batch and the
+    latest value of each window wins.
     """
     downloads = (file_stream(spark, log_path, PAGE_FETCHES, max_files)
-                 .withWatermark("fetched_at", allowed_lateness)
-                 .dropDuplicatesWithinWatermark(["fetch_id"]))
+                 .dropDuplicates(["fetch_id"]))
     hourly = (downloads.groupBy("host", F.window("fetched_at", "1 hour").alias("w"))
               .agg(F.count("*").alias("fetches"), F.count_if(~ok_response()).alias("failures"))
               .select("host", F.col("w.start").alias("window_start"), "fetches", "failures"))
