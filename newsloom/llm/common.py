@@ -31,6 +31,6 @@ def labelled_sample(df: DataFrame, label: str, key: str, per_label: int) -> Data
     """About `per_label` rows of each label (all, if fewer), chosen by a hash of `key`."""
     counts = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("_label")).agg(
         F.count(F.lit(1)).alias("_rows"))
-    chosen = df.join(counts, df[label] == counts["_label"])
+    chosen = df.join(F.broadcast(counts), df[label] == counts["_label"])  # one row per label
     return chosen.where(hash_fraction(F.col(key), F.lit("sample")) * F.col("_rows") < per_label).drop(
         "_label", "_rows")
