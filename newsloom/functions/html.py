@@ -9,7 +9,7 @@ order and quote style do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.markup import decode_html, trim_space
@@ -54,8 +54,11 @@ def _clean_value(c: Column) -> Column:
 
 
 def _first_tag_with(tags: Column, attr: str, value: str) -> Column:
-    """First tag whose attribute ``attr`` equals ``value`` ignoring case."""
-    return F.get(F.filter(tags, lambda t: F.lower(attribute(t, attr)) == value), 0)
+    """First tag whose attribute ``attr`` equals ``value`` ignoring case.
+
+    Only tags that hold the value somewhere are taken apart.
+    """
+    return F.get(F.filter(tags, lambda t: F.lower(t).contains(value) & (F.lower(attribute(t, attr)) == value)), 0)
 
 
 def title(visible) -> Column:
@@ -67,26 +70,35 @@ def meta_tags(visible) -> Column:
     return F.regexp_extract_all(_col(visible), F.lit(META_PATTERN), 0)
 
 
-def description(visible) -> Column:
-    """Content of the first <meta name=description>, decoded and trimmed; '' if none."""
-    tag = _first_tag_with(meta_tags(visible), "name", "description")
-    return F.coalesce(_clean_value(attribute(tag, "content")), F.lit(""))
+def with_description(pages: DataFrame, out: str, meta: str = "_meta") -> DataFrame:
+    """Add the content of the first <meta name=description>; NULL if missing or empty."""
+    return _with_tag_values(pages, {out: (_first_tag_with(F.col(meta), "name", "description"), "content")})
 
 
-def image_candidates(visible) -> Column:
-    """The three lead-image candidates in order of preference, decoded and trimmed.
+def with_image_candidates(pages: DataFrame, visible: str = "_visible", meta: str = "_meta") -> DataFrame:
+    """Add the lead-image candidates as columns named in IMAGE_KINDS; NULL if missing or empty.
 
     og: content of the first <meta property=og:image>; link: href of the first
-    <link rel=image_src>; img: src of the first <img>. A missing or empty
-    candidate is NULL.
+    <link rel=image_src>; img: src of the first <img>.
+    """
+    return _with_tag_values(pages, {
+        "og": (_first_tag_with(F.col(meta), "property", "og:image"), "content"),
+        "link": (_first_tag_with(F.regexp_extract_all(F.col(visible), F.lit(LINK_PATTERN), 0), "rel", "image_src"),
+                 "href"),
+        "img": (F.regexp_extract(F.col(visible), IMG_PATTERN, 0), "src")})
+
+
+def _with_tag_values(pages: DataFrame, wanted: dict[str, tuple[Column, str]]) -> DataFrame:
+    """Add one attribute's value, decoded and trimmed, of one tag per new column.
+
+    Tag, raw value and clean value are columns in turn, so each is worked out
+    once a page however often the next step refers to it.
     """
-    visible = _col(visible)
-    og = attribute(_first_tag_with(meta_tags(visible), "property", "og:image"), "content")
-    link = attribute(_first_tag_with(F.regexp_extract_all(visible, F.lit(LINK_PATTERN), 0),
-                                     "rel", "image_src"), "href")
-    img = attribute(F.get(F.regexp_extract_all(visible, F.lit(IMG_PATTERN), 0), 0), "src")
-    return F.struct(*[F.nullif(_clean_value(v), F.lit("")).alias(k)
-                      for k, v in zip(IMAGE_KINDS, (og, link, img))])
+    tags = pages.withColumns({f"_tag_{k}": tag for k, (tag, _) in wanted.items()})
+    raw = tags.withColumns({f"_raw_{k}": attribute(F.col(f"_tag_{k}"), name) for k, (_, name) in wanted.items()})
+    clean = raw.withColumns({f"_clean_{k}": _clean_value(F.col(f"_raw_{k}")) for k in wanted})
+    return clean.withColumns({k: F.nullif(F.col(f"_clean_{k}"), F.lit("")) for k in wanted}).drop(
+        *[f"_{step}_{k}" for step in ("tag", "raw", "clean") for k in wanted])
 
 
 def absolute_link(value: Column, page_url) -> Column:
@@ -94,15 +106,15 @@ def absolute_link(value: Column, page_url) -> Column:
     return F.when(value.startswith("/"), F.concat(url_origin(page_url), value)).otherwise(value)
 
 
-def main_image(candidates: Column, page_url) -> Column:
+def main_image(page_url) -> Column:
     """The first present candidate as an absolute link; '' when none."""
-    first = F.coalesce(*[candidates[k] for k in IMAGE_KINDS])
+    first = F.coalesce(*[F.col(k) for k in IMAGE_KINDS])
     return F.coalesce(absolute_link(first, page_url), F.lit(""))
 
 
-def image_kind(candidates: Column) -> Column:
+def image_kind() -> Column:
     """Which candidate gave the lead image: og, link, img, or none."""
     kind = F.lit("none")
     for k in reversed(IMAGE_KINDS):
-        kind = F.when(candidates[k].isNotNull(), F.lit(k)).otherwise(kind)
+        kind = F.when(F.col(k).isNotNull(), F.lit(k)).otherwise(kind)
     return kind

@@ -47,6 +47,12 @@ def page_records(pf: DataFrame) -> DataFrame:
     return fields.dropDuplicates(["fetch_id"])
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """Titles and descriptions (column ``text``) of the page records that can yield an article."""
+    ok = pages.where("http_status = 200 AND has_body")
+    return ok.select(F.col("title").alias("text")).unionByName(ok.select("text"))
+
+
 def build_articles(rows: DataFrame, pages: DataFrame, lookup: DataFrame, sources: DataFrame) -> DataFrame:
     """Article records for frontier rows that carry the fetch_id of their response.
 
@@ -88,12 +94,26 @@ def build_articles(rows: DataFrame, pages: DataFrame, lookup: DataFrame, sources
         stage.alias("fail_stage"), reason.alias("fail_reason"))
 
 
-def scrape(frontier: DataFrame, pf: DataFrame, lookup: DataFrame, sources: DataFrame) -> DataFrame:
-    """Article records for every frontier row (any number of days); a URL is looked up once per day."""
+def listed_pages(frontier: DataFrame, pf: DataFrame, whole_log: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Frontier rows with the fetch_id of their response, and the fields of those responses.
+
+    The responses are found on narrow columns first, so only pages that the
+    frontier needs are parsed. With ``whole_log``, for frontiers that need most
+    of the log, all pages are parsed where they are read, without that join.
+    """
     keys = frontier.select("url", "run_date").distinct()
     resolved = resolve_responses(keys, pf.select("url", "run_date", "fetched_at", "fetch_id"))
     rows = frontier.join(resolved, ["url", "run_date"], "left")
-    return build_articles(rows, page_records(pf), lookup, sources)
+    if not whole_log:
+        pf = pf.join(resolved.select("fetch_id"), "fetch_id", "left_semi")
+    return rows, page_records(pf)
+
+
+def scrape(frontier: DataFrame, pf: DataFrame, lookup: DataFrame, sources: DataFrame,
+           whole_log: bool = False) -> DataFrame:
+    """Article records for every frontier row (any number of days); a URL is looked up once per day."""
+    rows, pages = listed_pages(frontier, pf, whole_log)
+    return build_articles(rows, pages, lookup, sources)
 
 
 def article_table(articles: DataFrame) -> DataFrame:

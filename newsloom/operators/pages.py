@@ -33,24 +33,15 @@ def with_page_fields(pages: DataFrame, url: str = "url", body: str = "body",
     A NULL body gives NULL fields; an absent element gives ''.
     """
     staged = pages.withColumn("_visible", html.visible_html(body))
-    staged = staged.withColumn("_meta", html.meta_tags("_visible"))
+    staged = html.with_description(staged.withColumn("_meta", html.meta_tags("_visible")), "_about")
     has_body = F.col(body).isNotNull()
-    cols = {
-        "title": F.when(has_body, html.title("_visible")),
-        "text": F.when(has_body, F.coalesce(
-            F.get(F.transform(F.filter("_meta", lambda t: F.lower(html.attribute(t, "name")) == "description"),
-                              lambda t: html._clean_value(html.attribute(t, "content"))), 0),
-            F.lit(""))),
-    }
+    cols = {"title": F.when(has_body, html.title("_visible")),
+            "text": F.when(has_body, F.coalesce("_about", F.lit("")))}
     if image:
-        cols["_images"] = F.when(has_body, html.image_candidates("_visible"))
-    staged = staged.withColumns(cols)
-    if image:
-        staged = staged.withColumns({
-            "main_image": F.when(has_body, html.main_image(F.col("_images"), F.col(url))),
-            "image_kind": F.when(has_body, html.image_kind(F.col("_images"))),
-        }).drop("_images")
-    return staged.drop("_visible", "_meta")
+        staged = html.with_image_candidates(staged)
+        cols |= {"main_image": F.when(has_body, html.main_image(F.col(url))),
+                 "image_kind": F.when(has_body, html.image_kind())}
+    return staged.withColumns(cols).drop("_visible", "_meta", "_about", *(html.IMAGE_KINDS if image else ()))
 
 
 def latest_page_fetch(pf: DataFrame) -> DataFrame:
@@ -95,9 +86,7 @@ def page_descriptions(pf: DataFrame) -> DataFrame:
 def page_main_images(pf: DataFrame) -> DataFrame:
     """Lead image of each distinct download with a body, as an absolute link."""
     pages = pf.where(F.col("body").isNotNull()).select("fetch_id", "url", "body")
-    visible = pages.withColumn("_images", html.image_candidates(html.visible_html("body")))
-    return (visible.select("fetch_id", html.main_image(F.col("_images"), F.col("url")).alias("main_image"))
-            .dropDuplicates(["fetch_id"]))
+    return with_page_fields(pages).select("fetch_id", "main_image").dropDuplicates(["fetch_id"])
 
 
 def validate_page_fetches(pf: DataFrame) -> DataFrame:
@@ -216,10 +205,8 @@ def page_size_stats(pf: DataFrame) -> DataFrame:
 def image_coverage(pf: DataFrame) -> DataFrame:
     """Successful pages per website with a lead image, by where the image came from."""
     pages = pf.where(ok_response()).select("fetch_id", "url", "body")
-    kinds = (pages.select("fetch_id", "url",
-                          html.image_kind(html.image_candidates(html.visible_html("body"))).alias("kind"))
-             .dropDuplicates(["fetch_id"]))
-    kind = F.col("kind")
+    kinds = with_page_fields(pages).select("fetch_id", "url", "image_kind").dropDuplicates(["fetch_id"])
+    kind = F.col("image_kind")
     return kinds.groupBy(url_website("url").alias("website")).agg(
         F.count("*").alias("pages"),
         *[F.count_if(kind == k).alias(k) for k in ("og", "link", "img")],

@@ -81,7 +81,7 @@ class Crawl:
     @cached_property
     def scraped(self) -> DataFrame:
         """Article records of every frontier row of every day, saved once and read back."""
-        rows = A.scrape(self.frontier, self.pf, self.lookup, self.sources)
+        rows = A.scrape(self.frontier, self.pf, self.lookup, self.sources, whole_log=True)
         return rows.checkpoint(eager=True)
 
     @cached_property

@@ -3,7 +3,9 @@
 A day's run discovers every active site's URLs from the stored sitemaps, saves
 the frontier, reads it back, scrapes each listed URL from the stored crawl,
 translates through the translation memory, and writes the day's articles,
-rejects and published CSV. One explicit run date is used for every row and
+rejects and published CSV. Given a transport and a translation back end, it
+also downloads pages and translates texts that aren't stored yet, and saves
+the answers before it uses them, so a rerun asks for none of them again. One explicit run date is used for every row and
 every output name.
 """
 
@@ -16,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsloom.config import checkpoint_root
+from newsloom.config import checkpoint_root, ship_code
+from newsloom.functions.urls import url_host
 from newsloom.operators import articles as A
 from newsloom.operators.discovery import discover
 from newsloom.operators.frontier import check_limit, limit_frontier
-from newsloom.operators.translation import lookup_table
+from newsloom.operators.fetching import Transport, fetch_pages
+from newsloom.operators.pages import ok_response
+from newsloom.operators.translation import Backend, call_backend, lookup_table, missing_texts
 from newsloom.plans import storage
-from newsloom.schemas import ARTICLE_COLUMNS, ARTICLE_RECORD
+from newsloom.schemas import ARTICLE_COLUMNS, ARTICLE_RECORD, PAGE_FETCHES, TRANSLATION_MEMORY
 from newsloom.sources import crawl
 
 ARTICLE_STORE_SCHEMA = T.StructType(
@@ -59,6 +64,14 @@ class RunPaths:
     def published(self) -> str:
         return f"{self.root}/published"
 
+    @property
+    def downloads(self) -> str:
+        return f"{self.root}/downloads"
+
+    @property
+    def translations(self) -> str:
+        return f"{self.root}/translations"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/finished_days"
@@ -74,11 +87,53 @@ def _check_sources(source_rejects: DataFrame, on_source_error: str) -> None:
             raise SourceError(f"sitemap discovery failed for {listed}")
 
 
+def download_missing(listed: DataFrame, pf: DataFrame, run_date: dt.date, paths: RunPaths,
+                     transport: Transport, **politeness) -> DataFrame:
+    """The successful pages of ``pf`` and of earlier runs, and this run's downloads of listed URLs without one.
+
+    Each missing URL is requested once, and its answer is saved before use.
+    """
+    spark = pf.sparkSession
+    cols = ["run_date", "fetch_id", "url", "fetched_at", "http_status", "body"]
+    answers = T.StructType([f for f in PAGE_FETCHES.fields if f.name in cols])
+
+    def saved() -> DataFrame:
+        return storage.read_days_if_saved(spark, paths.downloads, answers).where(
+            F.col("run_date") <= F.lit(run_date).cast("date")).select(cols)
+
+    stored = pf.select(cols).unionByName(saved()).where(ok_response())
+    missing = listed.select("url").distinct().join(stored.select("url"), "url", "left_anti")
+    responses = fetch_pages(missing.withColumn("host", url_host("url")), transport, **politeness)
+    responses.select(F.lit(run_date).cast("date").alias("run_date"),
+                     F.xxhash64("url", "fetched_at").alias("fetch_id"), *cols[2:]).write.mode("append").partitionBy(
+        "run_date").parquet(paths.downloads)
+    fresh = saved()
+    failed = fresh.where(~ok_response()).join(stored.select("url"), "url", "left_anti")
+    return pf.select(cols).where(ok_response()).unionByName(fresh.where(ok_response())).unionByName(failed)
+
+
+def translate_missing(texts: DataFrame, tm: DataFrame, run_date: dt.date, paths: RunPaths,
+                      backend: Backend) -> DataFrame:
+    """The lookup of ``tm`` and earlier runs, with texts it lacks sent once to the back end and saved."""
+    spark = tm.sparkSession
+    known = tm.unionByName(storage.read_days_if_saved(spark, paths.translations, TRANSLATION_MEMORY).drop("run_date"))
+    answers = call_backend(missing_texts(texts, lookup_table(known)), backend)
+    answers.withColumn("run_date", F.lit(run_date).cast("date")).write.mode("append").partitionBy("run_date").parquet(
+        paths.translations)
+    return lookup_table(tm.unionByName(storage.read_days(spark, paths.translations, TRANSLATION_MEMORY).drop("run_date")))
+
+
 def daily_news_run(spark: SparkSession, data_dir: str, run_date: dt.date, paths: RunPaths,
-                   limit: int | None = None, on_source_error: str = "fail") -> DataFrame:
-    """Run one day end to end and return its stored article rows (source, pos, nine columns)."""
+                   limit: int | None = None, on_source_error: str = "fail",
+                   transport: Transport | None = None, backend: Backend | None = None, **politeness) -> DataFrame:
+    """Run one day end to end and return its stored article rows (source, pos, nine columns).
+
+    With a ``transport``, listed URLs without a successful stored page are downloaded
+    (``politeness`` goes to fetch_pages). With a ``backend``, new texts are translated.
+    """
     limit = check_limit(limit)
     checkpoint_root(spark)
+    ship_code(spark)
     day = F.lit(run_date).cast("date")
     sources = crawl.active_sources(spark, data_dir)
     sf = crawl.sitemap_fetches(spark, data_dir)
@@ -87,9 +142,17 @@ def daily_news_run(spark: SparkSession, data_dir: str, run_date: dt.date, paths:
     storage.save_frontier(frontier, paths.frontier, run_date)
     saved = limit_frontier(storage.read_frontier(spark, paths.frontier, run_date), limit)
     pf = crawl.page_fetches(spark, data_dir).where(F.col("run_date") <= day)
-    lookup = lookup_table(crawl.translation_memory(spark, data_dir))
+    if transport is not None:
+        pf = download_missing(saved, pf, run_date, paths, transport, **politeness)
+    tm = crawl.translation_memory(spark, data_dir)
+    rows, pages = A.listed_pages(saved, pf)
+    if backend is None:
+        lookup = lookup_table(tm)
+    else:
+        pages = pages.checkpoint(eager=True)
+        lookup = translate_missing(A.page_texts(pages), tm, run_date, paths, backend)
     # Saved once: the articles and the rejects are both written from it.
-    scraped = A.scrape(saved, pf, lookup, sources).checkpoint(eager=True)
+    scraped = A.build_articles(rows, pages, lookup, sources).checkpoint(eager=True)
     storage.save_days(A.article_table(scraped), paths.articles, run_date)
     rejects = source_rejects.select("run_date", "source", "url", "stage", "reason").unionByName(
         A.rejects(scraped))
@@ -101,11 +164,8 @@ def daily_news_run(spark: SparkSession, data_dir: str, run_date: dt.date, paths:
 
 def finished_days(spark: SparkSession, paths: RunPaths) -> set[dt.date]:
     """Days recorded as finished by earlier backfill runs."""
-    try:
-        rows = storage.read_days(spark, paths.ledger, LEDGER_SCHEMA).select("run_date").distinct().collect()
-    except Exception:
-        return set()
-    return {r.run_date for r in rows}
+    ledger = storage.read_days_if_saved(spark, paths.ledger, LEDGER_SCHEMA)
+    return {r.run_date for r in ledger.select("run_date").distinct().collect()}
 
 
 def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
@@ -114,9 +174,9 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
     """Run the daily job for every run day in the sitemap log, resuming after a stop.
 
     Pending days (not in the ledger) are processed in batches of
-    ``days_per_batch`` with one set-based plan per batch: every step writes
-    the batch's days with dynamic partition overwrite, so a day that was
-    partly written before a stop is replaced whole. The ledger is written only
+    ``days_per_batch`` with one set-based plan per batch. Every step replaces
+    the batch's days whole, also those without rows, so nothing stays of a day
+    that was partly written before a stop. The ledger is written only
     after a batch's tables are, so finished days are never redone or doubled.
     ``max_batches`` stops early (as a stop would). Returns all stored days.
     """
@@ -135,16 +195,16 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
         in_batch = F.col("run_date").isin(*batch)
         frontier, source_rejects = discover(sources, sf.where(in_batch))
         _check_sources(source_rejects, on_source_error)
-        storage.save_frontier(frontier, paths.frontier)
+        storage.replace_frontier_days(frontier.checkpoint(eager=True), paths.frontier, batch)
         saved = storage.read_frontier(spark, paths.frontier).where(in_batch)
         scraped = A.scrape(saved, pf.where(F.col("run_date") <= F.lit(max(batch)).cast("date")), lookup,
                            sources).checkpoint(eager=True)
-        storage.save_days(A.article_table(scraped), paths.articles)
+        storage.replace_days(A.article_table(scraped), paths.articles, batch)
         rejects = source_rejects.select("run_date", "source", "url", "stage", "reason").unionByName(
-            A.rejects(scraped))
-        storage.save_days(rejects, paths.rejects)
+            A.rejects(scraped)).checkpoint(eager=True)
+        storage.replace_days(rejects, paths.rejects, batch)
         stored = storage.read_days(spark, paths.articles, ARTICLE_STORE_SCHEMA).where(in_batch)
-        storage.publish_csv(stored, paths.published)
+        storage.replace_days(stored, paths.published, batch, save=storage.publish_csv)
         ledger = spark.createDataFrame([(d,) for d in batch], "run_date date").withColumn(
             "finished_at", F.current_timestamp())
         storage.save_days(ledger, paths.ledger)

@@ -380,15 +380,13 @@ def scrape_daily_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.save_frontier(frontier, paths.frontier, day)
     saved = storage.read_frontier(spark, paths.frontier, day)
     pf = c.pf.where(F.col("run_date") <= F.lit(day))
-    scraped = A.scrape(saved, pf, c.lookup, c.sources).checkpoint(eager=True)
+    rows, pages = A.listed_pages(saved, pf)
+    pages = pages.checkpoint(eager=True)
+    scraped = A.build_articles(rows, pages, c.lookup, c.sources).checkpoint(eager=True)
     storage.save_days(A.article_table(scraped), paths.articles, day)
     storage.save_days(source_rejects.unionByName(A.rejects(scraped)), paths.rejects, day)
     # Texts of the day's pages that the memory lacks: the work for the back end.
-    pages = A.page_records(pf).where("http_status = 200 AND has_body").join(
-        saved.join(A.resolve_responses(saved.select("url", "run_date").distinct(), pf),
-                   ["url", "run_date"]).select("fetch_id").distinct(), "fetch_id", "left_semi")
-    backlog = TR.missing_texts(
-        pages.select(F.col("title").alias("text")).unionByName(pages.select("text")), c.lookup)
+    backlog = TR.missing_texts(A.page_texts(pages), c.lookup)
     backlog.write.mode("overwrite").parquet(f"{root}/translation_backlog")
     return storage.read_days(spark, paths.articles, daily.ARTICLE_STORE_SCHEMA, day).select(*A.SCRAPE_COLUMNS)
 

@@ -120,6 +120,43 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType, run_date=Non
     return rows
 
 
+def read_days_if_saved(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """As read_days, with no rows where the table was never written; other faults are raised."""
+    try:
+        return read_days(spark, root, schema)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], T.StructType(
+            [T.StructField("run_date", T.DateType())] + [f for f in schema.fields if f.name != "run_date"]))
+
+
+def replace_days(df: DataFrame, root: str, days: list, save=save_days) -> None:
+    """Write ``df`` so that each of ``days`` holds its rows and nothing older, also days without rows.
+
+    ``df`` is read more than once, so it should be stored or checkpointed.
+    """
+    save(df, root)
+    present = {r.run_date for r in df.select("run_date").distinct().collect()}
+    for day in days:
+        if day not in present:
+            save(df, root, day)
+
+
+def replace_frontier_days(frontier: DataFrame, root: str, days: list) -> None:
+    """Replace the URL lists of ``days``; a site that now lists nothing keeps no old list.
+
+    Days with such a left-over list are written whole, the others together.
+    ``frontier`` is read more than once, so it should be stored or checkpointed.
+    """
+    save_frontier(frontier, root)
+    listed = frontier.select("run_date", "source").distinct()
+    saved = read_days_if_saved(frontier.sparkSession, root, T.StructType([T.StructField("source", T.StringType())]))
+    left_over = saved.where(F.col("run_date").isin(*days)).distinct().join(listed, ["run_date", "source"], "left_anti")
+    for row in left_over.select("run_date").distinct().collect():
+        save_frontier(frontier, root, row.run_date)
+
+
 def publish_csv(articles: DataFrame, root: str, run_date=None) -> None:
     """Publish article tables as CSV with a header and the nine columns in fixed order.
 
