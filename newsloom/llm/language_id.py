@@ -49,14 +49,13 @@ def letter_profile(text: str | None) -> np.ndarray | None:
 
 
 def linear_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-3, rounds: int = 150) -> np.ndarray:
-    """Weights of a squared-hinge support vector machine, by accelerated gradient descent."""
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    """Weights of a squared-hinge support vector machine, the bias last, by accelerated gradient descent."""
     y = np.where(positive, 1, -1).astype(np.float32)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for k in range(rounds):
-        short = np.maximum(0, 1 - y * (x @ ahead))
-        step = ahead - 0.25 * (penalty * ahead - 2 * x.T @ (share * y * short))
+        pull = share * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        step = ahead - 0.25 * (penalty * ahead - 2 * np.append(pull @ x, pull.sum()))
         w, ahead = step, step + np.float32(k / (k + 3)) * (step - w)
     return w
 
@@ -75,7 +74,7 @@ class LanguageModel:
         machines = []
         for a, b in combinations(range(len(names)), 2):
             rows = np.isin(labels, [names[a], names[b]])
-            machines.append((a, b, linear_svm(x[rows], labels[rows] == names[a])))
+            machines.append((a, b, linear_svm(x[rows].astype(np.float32), labels[rows] == names[a])))
         return names, machines
 
     @staticmethod
@@ -99,19 +98,23 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Fit on at most about `per_language` texts of each language of `docs` (doc_id, text, lang)."""
+    """Fit on at most about `per_language` texts of each language of `docs` (doc_id, text, lang).
+
+    Their profiles reach the driver as half-precision numbers, 16 kB a text.
+    """
     ship_code(docs.sparkSession)
     sample = labelled_sample(docs.select("doc_id", "text", "lang"), "lang", "doc_id", per_language)
 
     def profiles(frames):
         for frame in frames:
-            found = [(lang, p.tobytes()) for lang, text in zip(frame["lang"], frame["text"])
+            found = [(lang, p.astype(np.float16).tobytes()) for lang, text in zip(frame["lang"], frame["text"])
                      if (p := letter_profile(text)) is not None]
             yield pd.DataFrame(found, columns=["lang", "profile"])
 
     rows = sample.select("lang", "text").mapInPandas(profiles, "lang string, profile binary").toPandas()
-    x = np.array([np.frombuffer(p, np.float32) for p in rows["profile"]]).reshape(len(rows), -1)
-    return LanguageModel(x, rows["lang"].to_numpy(str))
+    languages = rows["lang"].to_numpy(str)
+    x = np.frombuffer(b"".join(rows.pop("profile")), np.float16).reshape(len(languages), BUCKETS)
+    return LanguageModel(x, languages)
 
 
 def predicted_language(model: LanguageModel, spark: SparkSession) -> callable:
