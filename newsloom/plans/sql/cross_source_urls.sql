@@ -1,74 +1,2 @@
--- Frontier of every active source and run day, as discovery defines it.
-WITH usable AS (
-  SELECT source_id, run_date, url, fetch_id, fetched_at, body
-  FROM sitemap_fetches
-  WHERE http_status = 200 AND body IS NOT NULL
-    AND regexp_extract(body, '^\s*(?:<\?[^?]*\?>\s*)?<([A-Za-z_][A-Za-z0-9_:.\-]*)', 1) <> ''
-    AND contains(body, '</' || regexp_extract(body, '^\s*(?:<\?[^?]*\?>\s*)?<([A-Za-z_][A-Za-z0-9_:.\-]*)', 1) || '>')
-),
-latest AS (
-  SELECT source_id, run_date, url, fetch_id, body FROM usable
-  QUALIFY row_number() OVER (PARTITION BY source_id, run_date, url ORDER BY fetched_at DESC, fetch_id DESC) = 1
-),
-days AS (SELECT DISTINCT run_date FROM sitemap_fetches),
-pairs AS (SELECT s.*, d.run_date FROM news_sources s CROSS JOIN days d WHERE s.active),
-roots AS (
-  SELECT p.*, r.body AS root_body,
-    CASE p.strategy
-      WHEN 'after_lastmod' THEN nullif(regexp_extract(r.body, '(?s)<lastmod[\s/>].*?<loc\s*>((?:[^<]|<!\[CDATA\[.*?\]\]>)*)</loc\s*>', 1), '')
-      WHEN 'by_position' THEN regexp_extract_all(r.body, '<loc\s*>((?:[^<]|<!\[CDATA\[.*?\]\]>)*)</loc\s*>', 1)[p.child_index + 1]
-    END AS raw_child
-  FROM pairs p LEFT JOIN latest r
-    ON r.source_id = p.source_id AND r.run_date = p.run_date AND r.url = p.sitemap_url
-),
-roots2 AS (
-  SELECT *, regexp_replace(CASE WHEN raw_child LIKE '%<![CDATA[%' THEN replace(replace(raw_child, '<![CDATA[', ''), ']]>', '')
-         ELSE replace(replace(replace(replace(replace(raw_child, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') END,
-         '^\s+|\s+$', '', 'g') AS child_url
-  FROM roots
-),
-resolved AS (
-  SELECT r.*, c.body AS child_body FROM roots2 r LEFT JOIN latest c
-    ON c.source_id = r.source_id AND c.run_date = r.run_date AND c.url = r.child_url
-),
-entry_rows AS (
-  SELECT run_date, source, source_rank, unnest(regexp_extract_all(child_body, '(?s)<url(?:\s[^>]*)?>(.*?)</url\s*>', 1)) AS entry,
-         generate_subscripts(regexp_extract_all(child_body, '(?s)<url(?:\s[^>]*)?>(.*?)</url\s*>', 1), 1) AS ord
-  FROM resolved WHERE strategy <> 'flat' AND root_body IS NOT NULL AND child_body IS NOT NULL
-),
-entry_locs AS (
-  SELECT run_date, source, source_rank, ord,
-         regexp_extract_all(entry, '<loc\s*>((?:[^<]|<!\[CDATA\[.*?\]\]>)*)</loc\s*>', 1)[1] AS raw
-  FROM entry_rows
-),
-flat_rows AS (
-  SELECT run_date, source, source_rank, min_parts,
-         unnest(regexp_extract_all(root_body, '<loc\s*>((?:[^<]|<!\[CDATA\[.*?\]\]>)*)</loc\s*>', 1)) AS raw,
-         generate_subscripts(regexp_extract_all(root_body, '<loc\s*>((?:[^<]|<!\[CDATA\[.*?\]\]>)*)</loc\s*>', 1), 1) AS ord
-  FROM resolved WHERE strategy = 'flat' AND root_body IS NOT NULL
-),
-cleaned AS (
-  SELECT run_date, source, source_rank, ord, min_parts, 'flat' AS kind,
-    regexp_replace(CASE WHEN raw LIKE '%<![CDATA[%' THEN replace(replace(raw, '<![CDATA[', ''), ']]>', '')
-         ELSE replace(replace(replace(replace(replace(raw, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') END,
-         '^\s+|\s+$', '', 'g') AS url
-  FROM flat_rows
-  UNION ALL
-  SELECT run_date, source, source_rank, ord, NULL, 'entry',
-    regexp_replace(CASE WHEN raw LIKE '%<![CDATA[%' THEN replace(replace(raw, '<![CDATA[', ''), ']]>', '')
-         ELSE replace(replace(replace(replace(replace(raw, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') END,
-         '^\s+|\s+$', '', 'g')
-  FROM entry_locs WHERE raw IS NOT NULL
-),
-flat_first AS (
-  SELECT run_date, source, source_rank, url, min(ord) AS ord FROM cleaned
-  WHERE kind = 'flat' AND len(string_split(url, '/')) >= min_parts
-  GROUP BY ALL
-),
-frontier AS (
-  SELECT run_date, source, source_rank,
-         CAST(row_number() OVER (PARTITION BY run_date, source ORDER BY ord) - 1 AS INTEGER) AS pos, url
-  FROM (SELECT run_date, source, source_rank, ord, url FROM cleaned WHERE kind = 'entry'
-        UNION ALL SELECT run_date, source, source_rank, ord, url FROM flat_first)
-)
+{frontier}
 SELECT url, list_sort(list(DISTINCT source)) AS sources FROM frontier GROUP BY url HAVING count(DISTINCT source) >= 2
