@@ -310,12 +310,21 @@ def _ok_page_texts(c: Crawl) -> DataFrame:
         .dropDuplicates(["fetch_id"])
 
 
-def translate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles and descriptions of successful pages with their English translations."""
+def translate_columns(spark: SparkSession, data_dir: str, backend: TR.Backend | None = None) -> DataFrame:
+    """Titles and descriptions of successful pages with their English translations.
+
+    With a ``backend``, each distinct text missing from the memory is sent to it once; the
+    answers are stored before they are used.
+    """
     c = Crawl(spark, data_dir)
-    texts = _ok_page_texts(c)
-    out = TR.translate_column(texts, "title", c.lookup, "translated_title")
-    out = TR.translate_column(out, "text", c.lookup, "translated_text")
+    texts, lookup = _ok_page_texts(c), c.lookup
+    if backend is not None:
+        both = texts.select(F.col("title").alias("text")).unionByName(texts.select("text"))
+        path = c.out("new_translations")
+        TR.call_backend(TR.missing_texts(both, lookup), backend).write.mode("overwrite").parquet(path)
+        lookup = TR.lookup_table(c.tm.unionByName(spark.read.parquet(path)))
+    out = TR.translate_column(texts, "title", lookup, "translated_title")
+    out = TR.translate_column(out, "text", lookup, "translated_text")
     return out.select("fetch_id", "title", "text", "translated_title", "translated_text")
 
 

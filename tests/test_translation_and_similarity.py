@@ -2,12 +2,16 @@
 
 import datetime as dt
 import itertools
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import similarity as SIM
 from newsloom.operators import translation as TR
 from newsloom.operators.sketches import sample_per_group
+from newsloom.plans.analysis_jobs import category_classifier
+from newsloom.plans.jobs import translate_columns
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -94,3 +98,23 @@ def test_sample_per_group_counts_and_reproducibility(spark):
         per_host.setdefault(r.host, set()).add(r.fetch_id)
     assert {h: len(v) for h, v in per_host.items()} == {"big": 20, "small": 5}
     assert len(first) == 25 and {r.fetch_id for r in first} == {r.fetch_id for r in again}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_category_classifier_beats_the_most_frequent_label(spark, data_root, size):
+    rows = category_classifier(spark, f"{data_root}/{size}").collect()
+    most_frequent = Counter(r.label for r in rows).most_common(1)[0][1] / len(rows)
+    assert all(len(r.url) % 2 == 1 for r in rows) and len({r.url for r in rows}) == len(rows)
+    assert sum(r.label == r.predicted for r in rows) / len(rows) >= most_frequent + 0.15
+
+
+def test_translate_columns_uses_the_answers_of_a_backend(spark, odd_dir):
+    def shout(batch, lang):  # stands in for a translation service
+        return [text.upper() for text in batch]
+    known = {r.fetch_id: r for r in translate_columns(spark, odd_dir).collect()}
+    rows = translate_columns(spark, odd_dir, shout).collect()
+    assert len(rows) == len(known) > 0
+    assert any(r.translated_title is None for r in known.values() if r.title)
+    for r in rows:
+        before = known[r.fetch_id].translated_title
+        assert r.translated_title == (before if before is not None or r.title is None else r.title.upper())
