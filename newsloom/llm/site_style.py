@@ -17,6 +17,8 @@ from newsloom.llm.page_tree import branches, page_blocks
 
 #: Weight of an element whose presentation marks it as page furniture.
 FURNITURE = 0.25
+#: Elements that hold the page or its article, whatever they look like.
+_FRAME = r"(?:html|body|main|article)(?:\.|\Z)"
 _FURNITURE_TAG = re.compile(r"(?:nav|footer|aside|form|menu|dialog|button|select)(?:\.|\Z)")
 _FURNITURE_STYLE = re.compile(
     r"[.\s_-](?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|breadcrumbs?"
@@ -38,21 +40,34 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """Merge the pages of each host: (host, branch, pages, importance) for every element path.
 
     Importance is the entropy of the element's contents over the pages that have it, from 0
-    (always the same) to 1 (always different).
+    (always the same) to 1 (always different). Copies count once: pages of a host whose texts
+    outside page furniture are equal, and the same content fetched again from the same url.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weights: dict[str, float] = {}
         for frame in frames:
             rows = []
-            for host, page in zip(frame["host"], frame["html"]):
-                inside = defaultdict(xxhash.xxh64)
+            for host, url, page in zip(frame["host"], frame["url"], frame["html"]):
+                inside, whole = defaultdict(xxhash.xxh64), xxhash.xxh64()
                 for path, text in page_blocks(page):
+                    furniture = False
                     for branch in branches(path):
                         inside[branch].update(text + "\n")
-                rows += [(host, b, h.intdigest() - (1 << 63)) for b, h in inside.items()]
-            yield pd.DataFrame(rows, columns=["host", "branch", "content"])
+                        if branch not in weights:
+                            weights[branch] = presentation_weight(branch)
+                        furniture = furniture or weights[branch] < 1
+                    if not furniture:
+                        whole.update(text + "\n")
+                key = whole.intdigest() - (1 << 63)
+                address = key if url is None else xxhash.xxh64_intdigest(url) - (1 << 63)
+                rows += [(host, b, h.intdigest() - (1 << 63), key, address) for b, h in inside.items()]
+                if len(weights) > 100_000:
+                    weights.clear()
+            yield pd.DataFrame(rows, columns=["host", "branch", "content", "page", "address"])
 
-    contents = pages.mapInPandas(run, "host string, branch string, content long").groupBy(
-        "host", "branch", "content").agg(F.count(F.lit(1)).alias("n"))
+    found = pages.mapInPandas(run, "host string, branch string, content long, page long, address long")
+    contents = found.groupBy("host", "branch", "content", "page").agg(F.min("address").alias("address")).groupBy(
+        "host", "branch", "content").agg(F.count_distinct("address").alias("n"))
     merged = contents.groupBy("host", "branch").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
     return merged.withColumn("importance", F.when(F.col("pages") > 1, 1 - F.col("repeats") / (
@@ -64,8 +79,9 @@ def main_texts(pages: DataFrame, least_importance: float = 0.3, few: int = 4) ->
 
     An element's branch is removed where its importance, the entropy of its contents over the
     site times the weight of its presentation, is below `least_importance`. On fewer than `few`
-    pages the entropy says nothing, so presentation decides. White space in a block becomes one
-    space and blocks are joined by a line feed.
+    pages the entropy says nothing, so presentation decides. Entropy never removes html,
+    body, main or article. White space in a block becomes one space and blocks are joined by a
+    line feed.
 
     Returns page_id, url, text and n_chars, one row per input row. Null and empty pages have
     an empty text; pages with a null url form a site of their own.
@@ -73,8 +89,9 @@ def main_texts(pages: DataFrame, least_importance: float = 0.3, few: int = 4) ->
     ship_code(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string"))
-    same = stored(style_tree(rows.select("host", "html")).where(
-        (F.col("pages") >= few) & (F.col("importance") < least_importance)).groupBy("host").agg(
+    same = stored(style_tree(rows.select("host", "url", "html")).where(
+        (F.col("pages") >= few) & (F.col("importance") < least_importance)
+        & ~F.substring_index("branch", "/", -1).rlike("^" + _FRAME)).groupBy("host").agg(
         F.collect_set("branch").alias("noise")), "style-tree")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -150,6 +150,20 @@ def test_main_text_without_page_furniture(spark):
     assert found[8].text == found[9].text == "" and found[3].n_chars == len(found[3].text)
 
 
+def test_main_text_on_a_host_made_mostly_of_copies(spark):
+    page = "<body><div class=x7>Same on all pages</div><div class=ad>{1}</div><div class=text><p>Story {0}</p></div><i>{2}</i>"
+    copies = [(i, f"https://a.example/{i}", page.format("copied", i, "")) for i in range(75)]
+    again = [(100 + i, "https://a.example/again", page.format("fetched again", i, f"at {i}")) for i in range(75)]
+    single = [(200 + i, f"https://a.example/single/{i}", page.format(i, i, "")) for i in range(6)]
+    few = [(300 + i, f"https://b.example/{i}", "<html><body><article>All the same</article>") for i in range(4)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(
+        copies + again + single + few, "page_id long, url string, html string")).collect()}
+    assert found[0] == found[74] == "Story copied"
+    assert found[103] == "Story fetched again\nat 3"
+    assert [found[200 + i] for i in range(6)] == [f"Story {i}" for i in range(6)]
+    assert found[300] == "All the same"
+
+
 def test_personal_data_spans(spark):
     # The addresses, numbers and the card number are invented.
     texts = ["é a@b.example and x@a.b_c@d.e", "at 10.0.0.1, 300.1.1.1 or 1.2.3", "card 4111 1111 1111 1111, 4111 1111 1111 1112",
