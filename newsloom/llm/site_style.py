@@ -24,13 +24,22 @@ _FURNITURE_STYLE = re.compile(
     r"[.\s_-](?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|breadcrumbs?"
     r"|sidebar|footer|masthead|share|social|related|newsletter|subscribe|comments?|disqus|widget|contentinfo"
     r"|complementary)(?=[\s_.-]|\Z)")
+#: Classes that tell whether an element has something, not what it is.
+_STATE = re.compile(r"(?<=[.\s])(?:no|not|has|have|with|without|is|hide|show)[_-][^\s.]+"
+                    r"|(?<=[.\s])[^\s.]+[_-](?:open|enabled|disabled)(?=[\s.]|\Z)")
 
 
 def presentation_weight(branch: str) -> float:
-    """How much the tag, class, id and role of the last element of `branch` speak for content."""
+    """How much the tag, class, id and role of the last element of `branch` speak for content.
+
+    Classes of html, body, main and article describe the whole page, and those such as
+    no-sidebar or has-comments a state, so neither marks furniture.
+    """
     parts = branch.split("/")
     last = parts[-1]
-    if _FURNITURE_TAG.match(last) or _FURNITURE_STYLE.search(last):
+    if re.match(_FRAME, last):
+        return 1.0
+    if _FURNITURE_TAG.match(last) or _FURNITURE_STYLE.search(_STATE.sub("", last)):
         return FURNITURE
     in_article = any(re.match(r"(?:article|main)(?:\.|\Z)", p) for p in parts[:-1])
     return FURNITURE if re.match(r"header(?:\.|\Z)", last) and not in_article else 1.0

@@ -164,6 +164,14 @@ def test_main_text_on_a_host_made_mostly_of_copies(spark):
     assert found[300] == "All the same"
 
 
+def test_main_text_under_classes_that_name_furniture(spark):
+    page = ("<html class=cookies><body class='single no-sidebar sidebar'><main id=widget><article class='post has-comments'>"
+            "<div class='text with-sidebar nav-open'>Story {0}</div><div class='no-js comments'>Nice {0}</div></article>")
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(6)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(6)}
+
+
 def test_personal_data_spans(spark):
     # The addresses, numbers and the card number are invented.
     texts = ["é a@b.example and x@a.b_c@d.e", "at 10.0.0.1, 300.1.1.1 or 1.2.3", "card 4111 1111 1111 1111, 4111 1111 1111 1112",
