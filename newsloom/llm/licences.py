@@ -1,24 +1,18 @@
-"""Licence notices in texts, by a positional index of rare licence words."""
+"""Licence notices in texts, by a positional index of licence words."""
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import read_table, stored
+from newsloom.llm.common import read_table
+from newsloom.llm.licence_notices import NOTICES
 
 #: Phrases whose mere presence gives a label.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
-
-#: Notices by label: the words of the notice, and the phrase it must hold.
-TEMPLATES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": ("redistribution and use in source and binary forms", "source and binary forms"),
-    "cc-by-nc": ("licensed under cc by nc 4 0", "cc by nc"),
-    "gpl": ("licensed under the gnu general public license version 3", "gnu general public license"),
-    "mit": ("released under the mit license", "mit license"),
-    "mpl": ("subject to the terms of the mozilla public license", "mozilla public license"),
-}
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -36,58 +30,77 @@ def _phrase_starts(hits: Column, phrase: str) -> Column:
     return F.transform(F.filter(hits, starts), lambda hit: hit["at"])
 
 
+def _index() -> tuple[Column, list[str]]:
+    """Mandatory phrases with their notices, by the phrase's first word and longest first; and those words."""
+    def phrase_rule(phrase: str) -> Column:
+        notices = [(label, notice) for label, notice, key in NOTICES if key == phrase]
+        return F.struct(F.split(F.lit(phrase), " ").alias("phrase"), F.lit(notices[0][0]).alias("label"), F.array(*(
+            F.struct(F.split(F.lit(notice), " ").alias("words"),
+                     F.lit(f" {notice} ".split(f" {phrase} ")[0].count(" ")).alias("place"))
+            for _, notice in notices)).alias("notices"))
+
+    def first(phrase: str) -> str:
+        return phrase.split()[0]
+
+    phrases = sorted({key for _, _, key in NOTICES}, key=lambda p: (first(p), -len(p.split()), p))
+    rules = {word: F.array(*map(phrase_rule, group)) for word, group in groupby(phrases, first)}
+    return F.create_map(*(part for word, rule in rules.items() for part in (F.lit(word), rule))), list(rules)
+
+
+def _rarity() -> Column:
+    """Rank of each licence word, the word of the fewest licences first; numbers have none."""
+    licences = Counter(w for _, w in {(label, w) for label, notice, _ in NOTICES for w in notice.split()})
+    ranked = sorted((w for w in licences if not w.isdigit()), key=lambda w: (licences[w], w))
+    return F.map_from_arrays(F.split(F.lit(" ".join(ranked)), " "), F.sequence(F.lit(1), F.lit(len(ranked))))
+
+
 def scan_licences(docs: DataFrame, rarest: int = 3, least: float = 0.6) -> DataFrame:
     """Licence labels of each row of `docs` (doc_id, text).
 
-    Every template's `rarest` words, those in the fewest documents, are looked up. A template is
-    found where at least the share `least` of them stand at the same distances as in the
-    template and its mandatory phrase is there too.
+    Where a text holds the mandatory phrase of a notice, the passage that the notice would fill
+    is compared with it: of the passage's own `rarest` licence words, at least the share `least`
+    must stand where the notice has them. Of phrases that start at the same word, the longest
+    counts. What is found in a text doesn't depend on the other texts.
 
     Returns doc_id, n_words, n_base, first_word and last_word (of the phrases in PHRASES),
     base_labels, labels and score (the best share found; 1 for a base label). Null texts count
-    as empty; texts without a notice have empty labels. One row per input row; rows repeated
-    with the same doc_id share what was found in any of them.
+    as empty; texts without a notice have empty labels. One row per input row.
     """
-    vocabulary = sorted({w for text, key in TEMPLATES.values() for w in (text + " " + key).split()}
-                        | {w for phrase in PHRASES.values() for w in phrase.split()})
+    index, first_words = _index()
+    rarity = _rarity()
+    words = F.col("words")
+
+    def share(at: Column, notice: Column) -> Column:
+        start = at - notice["place"]
+        cut = F.greatest(-start, F.lit(0))  # words of the notice before the text begins
+        passage = F.slice(words, start + cut + 1, F.size(notice["words"]) - cut)
+        held = F.slice(F.array_sort(F.array_distinct(F.array_compact(F.transform(passage, lambda w: rarity[w])))), 1, rarest)
+        placed = F.transform(passage, lambda w, i: F.when(w == F.get(notice["words"], i + cut), rarity[w]))
+        return F.size(F.array_intersect(held, placed)) / F.size(held)
+
+    def rule(word: Column, at: Column) -> Column:
+        held = F.filter(index[word], lambda r: F.slice(words, at + 1, F.size(r["phrase"])) == r["phrase"])
+        return F.when(word.isin(first_words), F.struct(at.alias("at"), F.get(held, F.lit(0)).alias("rule")))
+
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    indexed = docs.select("doc_id", words.alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.filter(F.transform("words", lambda w, i: F.when(w.isin(vocabulary), F.struct(
-            i.cast("long").alias("at"), w.alias("word")))), lambda h: h.isNotNull()).alias("hits"))
-    hits = stored(indexed, "licence-words")
-
-    seen = hits.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h["word"]))).alias("word")).groupBy(
-        "word").count()
-    frequency = {r["word"]: r["count"] for r in seen.collect()}  # at most one row per word of the templates
-    postings = []
-    for label, (notice, _) in TEMPLATES.items():
-        places = {w: i for i, w in reversed(list(enumerate(notice.split())))}
-        for word in sorted(places, key=lambda w: (frequency.get(w, 0), w))[:rarest]:
-            postings.append((label, word, places[word]))
-    spark = docs.sparkSession
-    index = spark.createDataFrame(postings, "label string, word string, place long")
-    met = hits.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.at", "hit.word").join(
-        F.broadcast(index), "word")  # a few words per template
-    aligned = met.groupBy("doc_id", "label", (F.col("at") - F.col("place")).alias("start")).agg(
-        (F.count_distinct("word") / rarest).alias("share")).where(F.col("share") >= least)
-    found = aligned.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("label", F.lit(True).alias("met")))).alias("met"),
-                                          F.max("share").alias("share"))
+    vocabulary = sorted({w for phrase in PHRASES.values() for w in phrase.split()})
+    hits = F.filter(F.transform(words, lambda w, i: F.when(w.isin(vocabulary), F.struct(
+        i.cast("long").alias("at"), w.alias("word")))), lambda h: h.isNotNull())
+    phrases = F.filter(F.transform(words, rule), lambda h: h["rule"].isNotNull())
+    shares = F.transform("phrases", lambda h: F.struct(h["rule"]["label"].alias("label"), F.array_max(
+        F.transform(h["rule"]["notices"], lambda notice: share(h["at"], notice))).alias("share")))
     starts = {label: _phrase_starts(F.col("hits"), phrase) for label, phrase in PHRASES.items()}
     base = F.array_sort(F.array_compact(F.array(*(F.when(F.size(s) > 0, F.lit(label)) for label, s in starts.items()))))
-    verified = F.array_compact(F.array(*(
-        F.when(F.col("met")[label] & (F.size(_phrase_starts(F.col("hits"), key)) > 0), F.lit(label))
-        for label, (_, key) in TEMPLATES.items())))
-    places = F.concat(*starts.values())
-    return (hits.join(found, "doc_id", "left")
-            .select("doc_id", "n_words", places.alias("places"), base.alias("base"),
-                    F.coalesce(verified, F.array().cast("array<string>")).alias("verified"), "share")
+    return (docs.select("doc_id", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
+            .select("doc_id", "words", hits.alias("hits"), phrases.alias("phrases"))
+            .select("doc_id", F.size("words").cast("long").alias("n_words"), F.concat(*starts.values()).alias("places"),
+                    base.alias("base"), F.filter(shares, lambda s: s["share"] >= least).alias("found"))
             .select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
                     F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
                     F.array_join("base", ",").alias("base_labels"),
-                    F.array_join(F.array_sort(F.array_union("base", "verified")), ",").alias("labels"),
-                    F.when(F.size("base") > 0, 1.0).when(F.size("verified") > 0, F.col("share")).otherwise(0.0).alias("score")))
+                    F.array_join(F.array_sort(F.array_union("base", F.col("found")["label"])), ",").alias("labels"),
+                    F.when(F.size("base") > 0, 1.0).otherwise(
+                        F.coalesce(F.array_max(F.col("found")["share"]), F.lit(0.0))).alias("score")))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,6 +191,15 @@ def test_licence_phrases_and_notices(spark):
     assert found[3].n_words == 0 and found[3].first_word is None
 
 
+def test_licences_do_not_depend_on_other_words_or_texts(spark):
+    notice = "Licensed under the Mozilla Public License 2.0"
+    other = "subject to terms, sublicense, merchantability, redistribution and waived neighboring rights "
+    texts = [notice, other * 40 + notice + ". " + other * 40, other]
+    for rows in (texts, texts[:1], texts[1:2]):
+        found = scan_licences(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+        assert [r.labels for r in found.orderBy("doc_id").collect()] == ["mpl" if notice in t else "" for t in rows]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
