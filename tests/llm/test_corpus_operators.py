@@ -191,6 +191,25 @@ def test_licence_phrases_and_notices(spark):
     assert found[3].n_words == 0 and found[3].first_word is None
 
 
+def test_licences_in_their_own_words(spark):
+    texts = {
+        "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation '
+               'files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights',
+        "isc": "Permission to use, copy, modify, and distribute this software for any\n * purpose with or without fee is hereby granted, "
+               "provided that the above\n * copyright notice and this permission notice appear in all copies.",
+        "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "cc-by-sa": "Text is available under CC BY-SA 3.0",
+        "cc-by-nc-sa": "See https://creativecommons.org/licenses/by-nc-sa/4.0/ for more",
+        "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "apache-2.0": "// SPDX-License-Identifier: Apache-2.0",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted",
+        "mpl": "Licensed under the Mozilla Public License 2.0",
+        "": "please cc by friday all who deal in the software business",
+    }
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts)
+
+
 def test_licences_do_not_depend_on_other_words_or_texts(spark):
     notice = "Licensed under the Mozilla Public License 2.0"
     other = "subject to terms, sublicense, merchantability, redistribution and waived neighboring rights "
