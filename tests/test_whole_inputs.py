@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.digest import daily_digest
 from newsloom.operators.discovery import recursive_discovery
-from newsloom.operators.fetching import ascii_url, http_transport
+from newsloom.operators.fetching import RETRY_STATUSES, ascii_url, http_transport
+from newsloom.plans import analysis_jobs
 from newsloom.schemas import PAGE_FETCHES
 from newsloom.sources.landing import fields
 from newsloom.streaming.fetch_log import hourly_counts, stream_fetch_errors_hourly
@@ -41,6 +42,28 @@ def test_every_story_of_a_day_has_an_item(spark):
     assert sorted(r["rank"] for r in daily_digest(articles).collect()) == list(range(1, 26))
 
 
+def test_replayed_downloads_carry_one_body_a_url(spark, sf001, monkeypatch):
+    requests = []
+    fetch = analysis_jobs.fetch_pages
+    monkeypatch.setattr(analysis_jobs, "fetch_pages", lambda rows, *args, **options: (
+        requests.append(rows), fetch(rows, *args, **options))[1])
+    found = {r.url: r for r in analysis_jobs.live_fetch_pages(spark, sf001).collect()}
+    recorded = {r.url: r.recorded or [] for r in requests[0].collect()}
+    assert max(map(len, recorded.values())) > 1
+    assert all(len(tries) <= 4 and sum(t.body is not None for t in tries) <= 1 for tries in recorded.values())
+    downloads = {}
+    pages = spark.read.parquet(f"{sf001}/page_fetches.parquet").dropDuplicates(["fetch_id"])
+    for row in pages.orderBy("fetched_at", "fetch_id").collect():
+        downloads.setdefault(row.url, []).append(row)
+    assert found.keys() == recorded.keys()
+    for url, response in found.items():
+        tries = downloads.get(url, [])[:4]
+        done = [i for i, t in enumerate(tries) if t.http_status is not None and t.http_status not in RETRY_STATUSES]
+        last = tries[done[0] if done else -1] if tries else None
+        assert response.attempts == (done[0] + 1 if done else 4)
+        assert (response.http_status, response.body) == ((last.http_status, last.body) if last else (None, None))
+
+
 def test_downloads_two_months_late_count_once(spark, tmp_path):
     def row(fetch_id, at):
         return (fetch_id, "https://a.example/x", "a.example", DAY, at, 200, "text/html", "<html>", None, 5)
