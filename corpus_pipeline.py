@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.common import read_table, stored
@@ -12,6 +12,9 @@ from newsloom.llm.mixing import mix_sources
 from newsloom.llm.packing import pack_documents
 from newsloom.llm.simhash import simhash_groups
 
+#: Column of the keys that tell rows apart within a stage.
+ROW = "_row"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and those without a letter."""
@@ -19,16 +22,33 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(predicted_language(model, spark)("text")["lang_pred"] != "und")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Give each row a key of its own, since a doc_id may be null or repeated; stored, so that keys stay the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+
+
+def without_others(rows: DataFrame, groups: DataFrame, first: Column) -> DataFrame:
+    """Drop all rows of each group (ROW, group) but the one with the smallest `first`, then the smallest key."""
+    members = stored(groups.join(rows.select(ROW, "doc_id"), ROW).select(
+        ROW, "group", F.struct(F.col("doc_id").isNull().alias("unnamed"), first.alias("first"), ROW).alias("place")), "members")
+    kept = members.groupBy("group").agg(F.min("place")[ROW].alias(ROW))
+    dropped = stored(members.join(kept, ROW, "left_anti").select(ROW), "dropped")
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+
+
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the largest doc_id of those with the same text."""
-    dropped = stored(exact_duplicates(docs).where("not kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    copies = exact_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).where("group_size > 1")
+    largest_first = F.bitwise_not(F.col("doc_id"))
+    return without_others(rows, copies.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")), largest_first)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of those whose fingerprints are linked."""
-    dropped = stored(simhash_groups(docs).where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    linked = simhash_groups(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return without_others(rows, linked.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")), F.col("doc_id"))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

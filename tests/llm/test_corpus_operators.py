@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group, one_of_each_text
 from newsloom.llm.components import connected_components
 from newsloom.llm.exact_dedup import exact_duplicates
 from newsloom.llm.language_id import LanguageModel, letter_profile
@@ -47,6 +48,15 @@ def test_exact_duplicates_by_text(odd_docs):
             assert row.text_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+@pytest.mark.parametrize("stage, c_id", [(one_of_each_text, 3), (one_of_each_group, 2)])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, stage, c_id):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(300)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d), (3, c)]
+    found = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert found.columns == ["doc_id", "text"]
+    assert sorted(found.collect(), key=lambda r: r.text) == [(1, a), (None, b), (c_id, c), (2, d)]
+
+
 def test_exact_duplicates_of_many_blocks_differ_in_one_byte(spark):
     texts = [LONG[:k] + c + LONG[k + 1:] for k in (0, 4095, 4096, 30000) for c in "xy"] + [LONG, LONG]
     found = exact_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
