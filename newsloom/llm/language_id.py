@@ -33,7 +33,7 @@ def family(language: str) -> str:
 def letter_profile(text: str | None) -> np.ndarray | None:
     """Scaled counts of hashed runs of 1 to 3 bytes in the words of a text; None without a letter."""
     words = _NOT_LETTERS.sub(" ", text or "").strip().lower()
-    if not words:
+    if not any(map(str.isalpha, words)):  # such as fractions and Roman numeral signs
         return None
     data = np.frombuffer(f" {words} ".encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
     counts = np.zeros(BUCKETS)

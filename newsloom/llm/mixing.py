@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.config import ship_code
-from newsloom.llm.common import hash_fraction, read_table
+from newsloom.llm.common import hash_fraction, read_table, stored
 
 
 def poisson_steps(mean: float) -> list[float]:
@@ -53,16 +53,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
         for frame in frames:
             yield pd.DataFrame({"_source": frame["_source"], "_steps": [poisson_steps(m) for m in frame["_mean"]]})
 
-    rates = sizes.select("_source", F.coalesce(rate, F.lit(1.0)).alias("_mean")).mapInPandas(
-        steps, "_source string, _steps array<double>")
-    point = hash_fraction(F.col("doc_id"), F.lit(seed))
-    kept = [c for c in docs.columns if c != "copy"]
-    copies = (docs.select(*kept, source.alias("_source")).join(rates, "_source")
-              .withColumn("_copies", F.size(F.filter("_steps", lambda c: c <= point)))
-              .where("_copies > 0").select(*kept, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy")))
-    order = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
-    return (copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .drop("_order"))
+    # Stored, so that Spark knows how small they are and doesn't shuffle the documents for this join.
+    rates = stored(sizes.select("_source", F.coalesce(rate, F.lit(1.0)).alias("_mean")).mapInPandas(
+        steps, "_source string, _steps array<double>"), "rates")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
+    # The input's own columns stay together in one, apart from those needed here.
+    copies = (docs.select(F.struct(*kept).alias("row"), source.alias("_source"), hash_fraction(F.col("doc_id"), F.lit(seed)).alias("point"))
+              .join(rates, "_source").select("row", F.size(F.filter("_steps", lambda c: c <= F.col("point"))).alias("copies"))
+              .where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")))
+    order = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))
+    return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsloom.config import ship_code
 from newsloom.llm.common import read_table, stored
-from newsloom.llm.tokens import Encoder, default_ranks
+from newsloom.llm.tokens import Encoder, default_ranks, definition_beside
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -56,10 +56,10 @@ def document_pieces(docs: DataFrame, ranks: str, capacity: int, separator: int)
     """Cut the token ids of each document, `separator` included, into pieces."""
     ship_code(docs.sparkSession)
     with open(ranks) as lines:
-        definition = docs.sparkSession.sparkContext.broadcast(lines.read())
+        vocabulary = docs.sparkSession.sparkContext.broadcast((lines.read(), definition_beside(ranks)))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(definition.value)
+        encoder = Encoder(*vocabulary.value)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):

@@ -93,8 +93,10 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, size: int, per_cent: int) ->
                 kept.append(100 * common >= per_cent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    with_b = pairs.join(sets.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.join(sets.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a").select(
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "named")
+    texts = stored(sets.select("row", "text").join(named, "row"), "texts")  # most sets are in no pair
+    with_b = pairs.join(texts.toDF("b", "text_b"), "b")
+    return with_b.join(texts.toDF("a", "text_a"), "a").select(
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
@@ -130,10 +132,10 @@ def _proposals(sets: DataFrame, per_cent: int) -> DataFrame:
     """
     postings = sets.select("row", "n", F.posexplode("keys").alias("at", "key")).select(
         "key", "row", "n", (F.col("n") - F.col("at")).alias("left"))
-    hub = F.min(F.when(_can_be_smaller(per_cent), F.struct("n", "row", "left")))
-    keys = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), hub.alias("hub")).where(
-        (F.col("rows") > 1) & F.col("hub").isNotNull()), "keys")
-    return stored(postings.join(keys.select("key", "hub"), "key"), "proposals")
+    keys = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"), "keys")
+    shared = stored(postings.join(keys, "key"), "shared")
+    hubs = stored(shared.where(_can_be_smaller(per_cent)).groupBy("key").agg(F.min(F.struct("n", "row", "left")).alias("hub")), "hubs")
+    return stored(shared.join(hubs, "key"), "proposals")
 
 
 def _can_be_smaller(per_cent: int) -> Column:
@@ -191,7 +193,8 @@ def similar_documents(docs: DataFrame, size: int = 4, per_cent: int = 85) -> Dat
     ship_code(docs.sparkSession)
     text = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
     rows = stored(shingle_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")), size, per_cent), "sets")
-    sets = stored(rows.where("n > 0").drop("doc_id").dropDuplicates(["same"]), "distinct-sets")
+    leading = stored(rows.where("n > 0").groupBy("same").agg(F.min("row").alias("row")).select("row"), "leading")
+    sets = rows.drop("doc_id").join(leading, "row")  # read again for the columns that each step needs
     proposals = _proposals(sets, per_cent)
     links = _links_to_hubs(proposals, sets, size, per_cent)
     roots = connected_components(links).withColumnRenamed("node", "row")

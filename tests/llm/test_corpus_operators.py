@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -74,6 +75,15 @@ def test_simhash_groups_link_near_texts(spark, odd_docs):
     assert simhash_groups(odd_docs).count() == odd_docs.count()
 
 
+def test_long_rising_chains_take_few_rounds(spark, monkeypatch):
+    from newsloom.llm import components
+    written, store = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or store(df, name))
+    chain = spark.range(400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {r.root for r in connected_components(chain).collect()} == {0}
+    assert written.count("merged") < 20
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_connected_components_match_a_walk(spark, seed):
     rng = np.random.default_rng(seed)
@@ -98,6 +108,28 @@ def test_mixture_reaches_the_target_shares(spark, odd_docs):
     assert poisson_steps(0.0)[0] == 1.0 and abs(poisson_steps(900.0)[900] - 0.5) < 0.02
 
 
+def test_mixture_follows_the_poisson_distribution_and_keeps_columns(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text"), F.lit("s").alias("source"),
+                                    *(F.lit(i).alias(c) for i, c in enumerate(["_source", "_steps", "_order", "_copies", "row", "order"])))
+    mixed = mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "copy"]
+    assert mixed.select(*docs.columns[3:]).distinct().collect() == [(0, 1, 2, 3, 4, 5)]
+    counts = dict(mixed.groupBy("doc_id").count().groupBy("count").count().collect())
+    for k, share in enumerate((0.3679, 0.1839, 0.0613), 1):  # one mean copy each
+        assert abs(counts[k] / 3000 - share) < 0.035
+
+
+def test_a_long_run_of_spaces_is_encoded(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 1_500_000 + "b"
+    ids = tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    pieces = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("piece").collect()
+    whole = np.array([*ids, 0], "<u4")
+    assert [zlib.crc32(whole[p.start:p.start + p.length].tobytes()) for p in pieces] == [p.ids_crc32 for p in pieces]
+    assert sum(p.length for p in pieces) == len(whole)
+
+
 def test_packed_pieces_give_the_token_ids_back(odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     other = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -137,7 +169,7 @@ def test_language_model_tells_unseen_words_apart():
     rows = [(lang, " ".join(np.random.default_rng(i).permutation(t.split()))) for lang, t in texts.items() for i in range(8)]
     model = LanguageModel(np.array([letter_profile(t) for _, t in rows]), np.array([lang for lang, _ in rows]))
     assert [model.predict(t)[0] for t in texts.values()] == list(texts)
-    assert model.predict(None) == model.predict("12 %") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 %") == model.predict("½ 5 ² ①② Ⅷ") == ("und", 0.0)
 
 
 def test_quality_model_separates_classes(spark):
