@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.operators.hot_keys import join_spread
 from newsloom.operators.pages import ok_response, with_page_fields
 from newsloom.operators.translation import translate_column
 from newsloom.schemas import ARTICLE_COLUMNS
@@ -47,6 +48,14 @@ def page_records(pf: DataFrame) -> DataFrame:
     return fields.dropDuplicates(["fetch_id"])
 
 
+def page_fields(pf: DataFrame) -> DataFrame:
+    """What articles need of each download, its key and times included: a table that can stand in for the pages."""
+    fields = with_page_fields(pf.select("fetch_id", "url", "run_date", "fetched_at", "http_status", "body"))
+    # Copies are dropped after the bodies.
+    return fields.select("fetch_id", "url", "run_date", "fetched_at", "http_status", F.col("body").isNotNull().alias("has_body"),
+                         "title", "text", "main_image").dropDuplicates(["fetch_id"])
+
+
 def page_texts(pages: DataFrame) -> DataFrame:
     """Titles and descriptions (column ``text``) of the page records that can yield an article."""
     ok = pages.where("http_status = 200 AND has_body")
@@ -60,10 +69,15 @@ def build_articles(rows: DataFrame, pages: DataFrame, lookup: DataFrame, sources
     when its response is HTTP 200 with a body and every non-empty title and
     description has a translation; otherwise only date and url are kept.
     Adds ``fail_stage`` and ``fail_reason`` (NULL on success) for the reject table.
+
+    Texts are translated per page, before pages meet the rows that list them. Rows without a
+    page, and pages with a text that very many share, are dealt to many tasks.
     """
-    with_page = rows.join(pages, "fetch_id", "left")
-    translated = translate_column(with_page, "title", lookup, "translated_title")
-    translated = translate_column(translated, "text", lookup, "translated_text")
+    pages = pages.checkpoint(eager=True)
+    lookup = lookup.checkpoint(eager=True)  # both sides of the joins then come from files
+    translated = translate_column(pages, "title", lookup, "translated_title", spread_by="fetch_id")
+    translated = translate_column(translated, "text", lookup, "translated_text", spread_by="fetch_id")
+    translated = join_spread(rows, translated.withColumnRenamed("fetch_id", "_page"), "fetch_id", "_page", ["url", "pos"], [])
     marks = sources.select("source", "category_marker", "category_index")
     full = translated.join(F.broadcast(marks), "source", "left")
     fetched_ok = (F.col("http_status") == 200) & F.col("has_body")
@@ -109,6 +123,13 @@ def listed_pages(frontier: DataFrame, pf: DataFrame, whole_log: bool = False) ->
     return rows, page_records(pf)
 
 
+def scrape_stored(frontier: DataFrame, fields: DataFrame, lookup: DataFrame, sources: DataFrame) -> DataFrame:
+    """As scrape, from stored page fields instead of the pages themselves."""
+    resolved = resolve_responses(frontier.select("url", "run_date").distinct(), fields)
+    pages = fields.join(resolved.select("fetch_id").distinct(), "fetch_id", "left_semi").drop("url", "run_date", "fetched_at")
+    return build_articles(frontier.join(resolved, ["url", "run_date"], "left"), pages, lookup, sources)
+
+
 def scrape(frontier: DataFrame, pf: DataFrame, lookup: DataFrame, sources: DataFrame,
            whole_log: bool = False) -> DataFrame:
     """Article records for every frontier row (any number of days); a URL is looked up once per day."""
@@ -230,20 +251,20 @@ def sites_by_host(sources: DataFrame) -> DataFrame:
             .select("host", "s.category_marker", "s.category_index"))
 
 
-def article_records(pf: DataFrame, lookup: DataFrame, sites: DataFrame, dedup: bool = True) -> DataFrame:
-    """The nine-column record of each distinct download, failures keeping date and url only.
+def article_records(pf: DataFrame, lookup: DataFrame, sites: DataFrame) -> DataFrame:
+    """The nine-column record of each distinct download, failures keeping date and url only."""
+    fields = page_fields(pf).checkpoint(eager=True)
+    return records_of_fields(fields, lookup.checkpoint(eager=True), sites, spread_by="fetch_id")
+
+
+def records_of_fields(fields: DataFrame, lookup: DataFrame, sites: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Article records of the fields of distinct downloads, which may be a stream if ``spread_by`` isn't given.
 
     The site (for the category rule) is the one whose root sitemap has the
     page's host; unknown hosts use the default category piece.
     """
-    pages = pf.select("fetch_id", "url", "run_date", "http_status", "body")
-    fields = with_page_fields(pages).select(
-        "fetch_id", "url", "run_date", "http_status", F.col("body").isNotNull().alias("has_body"),
-        "title", "text", "main_image")
-    if dedup:
-        fields = fields.dropDuplicates(["fetch_id"])
-    translated = translate_column(fields, "title", lookup, "translated_title")
-    translated = translate_column(translated, "text", lookup, "translated_text")
+    translated = translate_column(fields, "title", lookup, "translated_title", spread_by)
+    translated = translate_column(translated, "text", lookup, "translated_text", spread_by)
     full = translated.join(F.broadcast(sites), url_host(translated["url"]) == sites["host"], "left")
     success = F.coalesce((F.col("http_status") == 200) & F.col("has_body")
                          & F.col("translated_title").isNotNull() & F.col("translated_text").isNotNull(),

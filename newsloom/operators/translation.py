@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.hot_keys import frequent_keys, join_spread
+
 TARGET_LANG = "en"
 # A back end maps a batch of source texts to their translations (None for a failure).
 Backend = Callable[[list[str], str], list]
@@ -39,17 +41,23 @@ def lookup_table(tm: DataFrame, target_lang: str = TARGET_LANG) -> DataFrame:
             .agg(F.max_by("translated", F.struct("created_at", "entry_id")).alias("translated")))
 
 
-def translate_column(df: DataFrame, column: str, lookup: DataFrame, out: str) -> DataFrame:
+def translate_column(df: DataFrame, column: str, lookup: DataFrame, out: str,
+                     spread_by: str | None = None) -> DataFrame:
     """Add ``out``: the translation of ``column``; '' stays '', a miss is NULL.
 
-    A left join on the exact text. The lookup is unique on text, so rows are
-    never multiplied; a text shared by very many rows is a skewed key that
-    adaptive execution splits across tasks.
+    A left join on the exact text. The lookup is unique on text, so rows are never multiplied;
+    empty texts, which need none, stay out of the join. With ``spread_by``, a column that tells
+    rows apart, rows with an empty or a very frequent text are dealt to many tasks. ``df`` is
+    then read twice, so it should be stored.
     """
-    lk = lookup.select(F.col("text").alias("_lk_text"), F.col("translated").alias("_lk_tr"))
-    joined = df.join(lk, df[column] == lk["_lk_text"], "left")
+    keyed = df.withColumn("_text", F.when(F.col(column) != "", F.col(column)))
+    names = lookup.select(F.col("text").alias("_lk_text"), F.col("translated").alias("_lk_tr"))
+    if spread_by is None:
+        joined = keyed.join(names, F.col("_text") == F.col("_lk_text"), "left").drop("_lk_text")
+    else:
+        joined = join_spread(keyed, names, "_text", "_lk_text", [spread_by], frequent_keys(keyed, "_text"))
     value = F.when(F.col(column) == "", F.lit("")).otherwise(F.col("_lk_tr"))
-    return joined.withColumn(out, value).drop("_lk_text", "_lk_tr")
+    return joined.withColumn(out, value).drop("_text", "_lk_tr")
 
 
 def missing_texts(texts: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ every output name.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,10 +89,12 @@ def _check_sources(source_rejects: DataFrame, on_source_error: str) -> None:
 
 
 def download_missing(listed: DataFrame, pf: DataFrame, run_date: dt.date, paths: RunPaths,
-                     transport: Transport, **politeness) -> DataFrame:
+                     transport: Transport, prepare: Callable[[DataFrame], DataFrame] | None = None,
+                     **politeness) -> DataFrame:
     """The successful pages of ``pf`` and of earlier runs, and this run's downloads of listed URLs without one.
 
-    Each missing URL is requested once, and its answer is saved before use.
+    Each missing URL is requested once, and its answer is saved before use. ``prepare`` may add
+    columns to the requests (url, host) for a transport that needs more than the URL.
     """
     spark = pf.sparkSession
     cols = ["run_date", "fetch_id", "url", "fetched_at", "http_status", "body"]
@@ -103,7 +106,8 @@ def download_missing(listed: DataFrame, pf: DataFrame, run_date: dt.date, paths:
 
     stored = pf.select(cols).unionByName(saved()).where(ok_response())
     missing = listed.select("url").distinct().join(stored.select("url"), "url", "left_anti")
-    responses = fetch_pages(missing.withColumn("host", url_host("url")), transport, **politeness)
+    requests = missing.withColumn("host", url_host("url"))
+    responses = fetch_pages(prepare(requests) if prepare else requests, transport, **politeness)
     responses.select(F.lit(run_date).cast("date").alias("run_date"),
                      F.xxhash64("url", "fetched_at").alias("fetch_id"), *cols[2:]).write.mode("append").partitionBy(
         "run_date").parquet(paths.downloads)
@@ -112,6 +116,12 @@ def download_missing(listed: DataFrame, pf: DataFrame, run_date: dt.date, paths:
     return pf.select(cols).where(ok_response()).unionByName(fresh.where(ok_response())).unionByName(failed)
 
 
+def requested_urls(spark: SparkSession, paths: RunPaths, run_date: dt.date) -> DataFrame:
+    """The URLs that runs of this day asked the web for, whatever the answer."""
+    log = storage.read_days_if_saved(spark, paths.downloads, T.StructType([T.StructField("url", T.StringType())]))
+    return log.where(F.col("run_date") == F.lit(run_date).cast("date")).select("url").distinct()
+
+
 def translate_missing(texts: DataFrame, tm: DataFrame, run_date: dt.date, paths: RunPaths,
                       backend: Backend) -> DataFrame:
     """The lookup of ``tm`` and earlier runs, with texts it lacks sent once to the back end and saved."""
@@ -125,26 +135,34 @@ def translate_missing(texts: DataFrame, tm: DataFrame, run_date: dt.date, paths:
 
 def daily_news_run(spark: SparkSession, data_dir: str, run_date: dt.date, paths: RunPaths,
                    limit: int | None = None, on_source_error: str = "fail",
-                   transport: Transport | None = None, backend: Backend | None = None, **politeness) -> DataFrame:
+                   transport: Transport | None = None, backend: Backend | None = None, crawl_name: str = "",
+                   stored_before: dt.datetime | None = None, **politeness) -> DataFrame:
     """Run one day end to end and return its stored article rows (source, pos, nine columns).
 
     With a ``transport``, listed URLs without a successful stored page are downloaded
-    (``politeness`` goes to fetch_pages). With a ``backend``, new texts are translated.
+    (``politeness`` goes to download_missing and fetch_pages). With a ``backend``, new texts are translated.
+    The tables of ``crawl_name`` are used. Pages count as stored if their run day isn't later, or, given
+    ``stored_before``, if they were fetched before that time (UTC), and translations if they were made before it.
     """
     limit = check_limit(limit)
     checkpoint_root(spark)
     ship_code(spark)
     day = F.lit(run_date).cast("date")
-    sources = crawl.active_sources(spark, data_dir)
-    sf = crawl.sitemap_fetches(spark, data_dir)
+    sources = crawl.active_sources(spark, data_dir, crawl_name)
+    sf = crawl.sitemap_fetches(spark, data_dir, crawl_name)
     frontier, source_rejects = discover(sources, sf, run_date)
     _check_sources(source_rejects, on_source_error)
     storage.save_frontier(frontier, paths.frontier, run_date)
     saved = limit_frontier(storage.read_frontier(spark, paths.frontier, run_date), limit)
-    pf = crawl.page_fetches(spark, data_dir).where(F.col("run_date") <= day)
+    pf, tm = crawl.page_fetches(spark, data_dir, crawl_name), crawl.translation_memory(spark, data_dir, crawl_name)
+    if stored_before is None:
+        pf = pf.where(F.col("run_date") <= day)
+    else:
+        before = F.to_timestamp(F.lit(stored_before.isoformat(sep=" ")))
+        pf = pf.where(F.col("fetched_at") < before).withColumn("run_date", F.least("run_date", day))
+        tm = tm.where(F.col("created_at") < before)
     if transport is not None:
         pf = download_missing(saved, pf, run_date, paths, transport, **politeness)
-    tm = crawl.translation_memory(spark, data_dir)
     rows, pages = A.listed_pages(saved, pf)
     if backend is None:
         lookup = lookup_table(tm)
@@ -168,11 +186,20 @@ def finished_days(spark: SparkSession, paths: RunPaths) -> set[dt.date]:
     return {r.run_date for r in ledger.select("run_date").distinct().collect()}
 
 
+def _finish(spark: SparkSession, paths: RunPaths, days: list[dt.date]) -> None:
+    ledger = spark.createDataFrame([(d,) for d in days], "run_date date").withColumn("finished_at", F.current_timestamp())
+    storage.save_days(ledger, paths.ledger)
+
+
 def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
                        days_per_batch: int = 7, max_batches: int | None = None,
-                       on_source_error: str = "skip") -> DataFrame:
+                       on_source_error: str = "skip", transport: Transport | None = None,
+                       backend: Backend | None = None, crawl_name: str = "", **politeness) -> DataFrame:
     """Run the daily job for every run day in the sitemap log, resuming after a stop.
 
+    With a ``transport`` or a ``backend``, days run one after the other as by daily_news_run, each with
+    the answers of those before it: a page or text that was answered is never asked for again.
+
     Pending days (not in the ledger) are processed in batches of
     ``days_per_batch`` with one set-based plan per batch. Every step replaces
     the batch's days whole, also those without rows, so nothing stays of a day
@@ -181,17 +208,24 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
     ``max_batches`` stops early (as a stop would). Returns all stored days.
     """
     checkpoint_root(spark)
-    sources = crawl.active_sources(spark, data_dir)
-    sf = crawl.sitemap_fetches(spark, data_dir)
+    sources = crawl.active_sources(spark, data_dir, crawl_name)
+    sf = crawl.sitemap_fetches(spark, data_dir, crawl_name)
     all_days = sorted(r.run_date for r in sf.select("run_date").distinct().collect())
     done = finished_days(spark, paths)
     pending = [d for d in all_days if d not in done]
-    pf = crawl.page_fetches(spark, data_dir)
-    lookup = lookup_table(crawl.translation_memory(spark, data_dir))
+    asks = transport is not None or backend is not None
+    days_per_batch = 1 if asks else days_per_batch
+    pf = crawl.page_fetches(spark, data_dir, crawl_name)
+    lookup = lookup_table(crawl.translation_memory(spark, data_dir, crawl_name))
     batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
     for number, batch in enumerate(batches):
         if max_batches is not None and number >= max_batches:
             break
+        if asks:
+            daily_news_run(spark, data_dir, batch[0], paths, on_source_error=on_source_error, transport=transport,
+                           backend=backend, crawl_name=crawl_name, **politeness)
+            _finish(spark, paths, batch)
+            continue
         in_batch = F.col("run_date").isin(*batch)
         frontier, source_rejects = discover(sources, sf.where(in_batch))
         _check_sources(source_rejects, on_source_error)
@@ -205,7 +239,5 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
         storage.replace_days(rejects, paths.rejects, batch)
         stored = storage.read_days(spark, paths.articles, ARTICLE_STORE_SCHEMA).where(in_batch)
         storage.replace_days(stored, paths.published, batch, save=storage.publish_csv)
-        ledger = spark.createDataFrame([(d,) for d in batch], "run_date date").withColumn(
-            "finished_at", F.current_timestamp())
-        storage.save_days(ledger, paths.ledger)
+        _finish(spark, paths, batch)
     return storage.read_days(spark, paths.articles, ARTICLE_STORE_SCHEMA)

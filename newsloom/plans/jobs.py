@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.config import job_dir
 from newsloom.functions import sitemap as sm
 from newsloom.functions.urls import url_category as category_of, url_host
 from newsloom.operators import articles as A
@@ -20,6 +21,7 @@ from newsloom.operators import sitemaps as S
 from newsloom.operators import translation as TR
 from newsloom.operators.discovery import discover, recursive_discovery, resolve_sitemaps
 from newsloom.plans import daily, storage
+from newsloom.plans.article_store import ArticleStore
 from newsloom.plans.crawl_context import Crawl
 from newsloom.sources import landing
 
@@ -317,14 +319,15 @@ def translate_columns(spark: SparkSession, data_dir: str, backend: TR.Backend |
     answers are stored before they are used.
     """
     c = Crawl(spark, data_dir)
-    texts, lookup = _ok_page_texts(c), c.lookup
+    texts, lookup = _ok_page_texts(c).checkpoint(eager=True), c.lookup
     if backend is not None:
         both = texts.select(F.col("title").alias("text")).unionByName(texts.select("text"))
         path = c.out("new_translations")
         TR.call_backend(TR.missing_texts(both, lookup), backend).write.mode("overwrite").parquet(path)
         lookup = TR.lookup_table(c.tm.unionByName(spark.read.parquet(path)))
-    out = TR.translate_column(texts, "title", lookup, "translated_title")
-    out = TR.translate_column(out, "text", lookup, "translated_text")
+    lookup = lookup.checkpoint(eager=True)
+    out = TR.translate_column(texts, "title", lookup, "translated_title", spread_by="fetch_id")
+    out = TR.translate_column(out, "text", lookup, "translated_text", spread_by="fetch_id")
     return out.select("fetch_id", "title", "text", "translated_title", "translated_text")
 
 
@@ -425,36 +428,42 @@ def backfill_news_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("run_date", *A.SCRAPE_COLUMNS)
 
 
-def scrape_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _article_rows(spark: SparkSession, data_dir: str, store: ArticleStore | None) -> DataFrame:
+    """The rows that the article reports read: those of ``store``, or of a scrape of the whole crawl."""
+    return Crawl(spark, data_dir).scraped if store is None else store.rows()
+
+
+def scrape_outcomes(spark: SparkSession, data_dir: str, store: ArticleStore | None = None) -> DataFrame:
     """Attempted, succeeded and failed scrapes per site and day."""
-    return A.scrape_outcomes(Crawl(spark, data_dir).scraped)
+    return A.scrape_outcomes(_article_rows(spark, data_dir, store))
 
 
-def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejects_report(spark: SparkSession, data_dir: str, store: ArticleStore | None = None) -> DataFrame:
     """Rejected work per day, stage and reason."""
-    c = Crawl(spark, data_dir)
-    return A.rejects_report(c.source_rejects, A.rejects(c.scraped))
+    return A.rejects_report(Crawl(spark, data_dir).source_rejects, A.rejects(_article_rows(spark, data_dir, store)))
 
 
-def article_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_summary(spark: SparkSession, data_dir: str, store: ArticleStore | None = None) -> DataFrame:
     """Rows, rows with an image and failures per date, website and category."""
-    return A.article_summary(Crawl(spark, data_dir).scraped)
+    return A.article_summary(_article_rows(spark, data_dir, store))
 
 
-def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_daily_trend(spark: SparkSession, data_dir: str, store: ArticleStore | None = None) -> DataFrame:
     """Daily articles per website and category with a trailing 7-day mean."""
-    return A.category_daily_trend(Crawl(spark, data_dir).scraped)
+    return A.category_daily_trend(_article_rows(spark, data_dir, store))
 
 
-def website_rank_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def website_rank_by_volume(spark: SparkSession, data_dir: str, store: ArticleStore | None = None) -> DataFrame:
     """Daily ranking of websites by successful articles."""
-    return A.website_rank_by_volume(Crawl(spark, data_dir).scraped)
+    return A.website_rank_by_volume(_article_rows(spark, data_dir, store))
 
 
-def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per URL, merged over all scraped days."""
-    merged = A.upsert_articles(None, Crawl(spark, data_dir).scraped)
-    return A.upsert_view(merged)
+def upsert_articles(spark: SparkSession, data_dir: str, store: ArticleStore | None = None) -> DataFrame:
+    """One current record per URL; days that the store lacks are scraped and merged into it."""
+    store = store or ArticleStore(spark, job_dir(spark, "articles"))
+    store.scrape_new_days(data_dir)
+    store.merge()
+    return store.current()
 
 
 def incremental_scrape(spark: SparkSession, data_dir: str) -> DataFrame:

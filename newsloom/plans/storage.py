@@ -71,15 +71,6 @@ def read_frontier(spark: SparkSession, root: str, run_date=None, source: str | N
 
     Asking for a list that was never saved raises FrontierNotFound naming it.
     """
-    if run_date is not None and source is not None:
-        path = f"{day_path(root, run_date)}/source={source}"
-        try:
-            rows = spark.read.schema(FRONTIER_FILE_SCHEMA).parquet(path)
-            rows.schema  # resolves the path
-        except AnalysisException as err:
-            raise FrontierNotFound(f"no saved URL list for run_date={_day(run_date)} source={source}") from err
-        return rows.select(F.lit(_day(run_date)).cast("date").alias("run_date"),
-                           F.lit(source).alias("source"), "source_rank", "pos", "url")
     schema = T.StructType([T.StructField("run_date", T.DateType()),
                            T.StructField("source", T.StringType())] + FRONTIER_FILE_SCHEMA.fields)
     try:
@@ -87,9 +78,14 @@ def read_frontier(spark: SparkSession, root: str, run_date=None, source: str | N
             day_path(root, run_date) if run_date is not None else root)
         rows.schema
     except AnalysisException as err:
-        raise FrontierNotFound(f"no saved URL lists for run_date={_day(run_date)}") from err
+        raise FrontierNotFound(f"no saved URL lists for run_date={_day(run_date)} source={source}") from err
     if run_date is not None:
         rows = rows.where(F.col("run_date") == F.lit(_day(run_date)).cast("date"))
+    if source is not None:
+        # Folder names escape some characters, so Spark picks the folder by its partition value.
+        rows = rows.where(F.col("source") == source)
+        if run_date is not None and rows.isEmpty():
+            raise FrontierNotFound(f"no saved URL list for run_date={_day(run_date)} source={source}")
     return rows.select("run_date", "source", "source_rank", "pos", "url")
 
 
@@ -120,15 +116,22 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType, run_date=Non
     return rows
 
 
-def read_days_if_saved(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """As read_days, with no rows where the table was never written; other faults are raised."""
+def read_if_saved(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with a declared schema, without rows if it was never written; other faults are raised."""
     try:
-        return read_days(spark, root, schema)
+        rows = spark.read.schema(schema).parquet(path)
+        rows.schema  # resolves the path
+        return rows
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField("run_date", T.DateType())] + [f for f in schema.fields if f.name != "run_date"]))
+        return spark.createDataFrame([], schema)
+
+
+def read_days_if_saved(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """As read_if_saved, for a table partitioned by run_date."""
+    return read_if_saved(spark, root, T.StructType([T.StructField("run_date", T.DateType())] + [
+        f for f in schema.fields if f.name != "run_date"]))
 
 
 def replace_days(df: DataFrame, root: str, days: list, save=save_days) -> None:

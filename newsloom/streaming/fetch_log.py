@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsloom.operators.articles import article_records
+from newsloom.operators.articles import page_fields, records_of_fields
 from newsloom.operators.pages import ok_response
 from newsloom.schemas import PAGE_FETCHES
 from newsloom.streaming.runner import batch_path, file_stream, run_batches
@@ -26,8 +26,7 @@ def stream_page_articles(spark: SparkSession, log_path: str, lookup: DataFrame,
     however late it comes. The Parquet file sink and the checkpoint make the
     output exactly-once across restarts.
     """
-    downloads = file_stream(spark, log_path, PAGE_FETCHES, max_files).dropDuplicates(["fetch_id"])
-    records = article_records(downloads, lookup, sites, dedup=False)
+    records = records_of_fields(page_fields(file_stream(spark, log_path, PAGE_FETCHES, max_files)), lookup, sites)
     query = (records.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", output)
              .trigger(availableNow=True).start())
@@ -44,8 +43,9 @@ def stream_fetch_errors_hourly(spark: SparkSession, log_path: str, store: str, c
     delivery never counts twice. Updated windows are written per batch and the
     latest value of each window wins.
     """
-    downloads = (file_stream(spark, log_path, PAGE_FETCHES, max_files)
-                 .dropDuplicates(["fetch_id"]))
+    has_body = F.substring("body", 1, 0).alias("body")  # bodies themselves don't go through the shuffle
+    downloads = file_stream(spark, log_path, PAGE_FETCHES, max_files).select(
+        "fetch_id", "host", "fetched_at", "http_status", has_body).dropDuplicates(["fetch_id"])
     hourly = (downloads.groupBy("host", F.window("fetched_at", "1 hour").alias("w"))
               .agg(F.count("*").alias("fetches"), F.count_if(~ok_response()).alias("failures"))
               .select("host", F.col("w.start").alias("window_start"), "fetches", "failures"))
