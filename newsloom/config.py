@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, which
 # coalesces small shuffle partitions and splits skewed join partitions at run time.
@@ -72,6 +72,16 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/newsloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder under the checkpoint root and read it back.
+
+    Unlike after a checkpoint, Spark then knows the table's size when it plans a join.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
 
