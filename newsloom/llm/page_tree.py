@@ -9,15 +9,22 @@ _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _STYLE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Numbers in names mostly count pages or parts; they are taken as equal.
+_NUMBERS = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strong sub sup "
                    "time tt u var br wbr img td th label".split())
+#: Elements whose classes and ids describe one page, not a part of it.
+PAGE_WIDE = frozenset("html body main article".split())
 #: Elements that a start tag of the same kind ends.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr option".split())
 
 
 def page_blocks(page: str | None) -> list[tuple[str, str]]:
-    """(path, text) of each block in page order; a path names the open elements by tag, class, id and role."""
+    """(path, text) of each block in page order; a path names the open elements by tag, class, id and role.
+
+    Elements that hold the page or its article go by their tag alone, so that paths are alike from page to page.
+    """
     page = page or ""
     blocks: list[tuple[str, str]] = []
     path: list[str] = []
@@ -48,9 +55,9 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         elif tag not in VOID:
             if tags and tag in CLOSED_BY_NEXT and tags[-1] == tag or tags and tags[-1] == "p":
                 tags.pop(), path.pop()
-            style = "".join(f".{next(filter(None, m.groups()[1:]), '')}" for m in _STYLE.finditer(token[4]))
+            style = "" if tag in PAGE_WIDE else "".join(f".{next(filter(None, m.groups()[1:]), '')}" for m in _STYLE.finditer(token[4]))
             tags.append(tag)
-            path.append(tag + style.lower().replace("/", " "))
+            path.append(tag + _NUMBERS.sub("0", style.lower().replace("/", " ")))
     held.append(page[at:])
     flush()
     return blocks

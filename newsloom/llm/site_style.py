@@ -28,6 +28,10 @@ _FURNITURE_STYLE = re.compile(
 _STATE = re.compile(r"(?<=[.\s])(?:no|not|has|have|with|without|is|hide|show)[_-][^\s.]+"
                     r"|(?<=[.\s])[^\s.]+[_-](?:open|enabled|disabled)(?=[\s.]|\Z)")
 
+#: Parts of an article that a class names after what the story is to others, and elements that hold running text.
+_STORY = re.compile(r"(?<=[.\s])(?:related|social|share|promo|notice|banner|sponsor)[_-](?:story|article|text|body|content|lead)(?=[\s.]|\Z)")
+_PROSE = re.compile(r"(?:p|h[1-6]|blockquote|figure|figcaption|pre)(?:\.|\Z)")
+
 
 def presentation_weight(branch: str) -> float:
     """How much the tag, class, id and role of the last element of `branch` speak for content.
@@ -39,9 +43,11 @@ def presentation_weight(branch: str) -> float:
     last = parts[-1]
     if re.match(_FRAME, last):
         return 1.0
-    if _FURNITURE_TAG.match(last) or _FURNITURE_STYLE.search(_STATE.sub("", last)):
-        return FURNITURE
     in_article = any(re.match(r"(?:article|main)(?:\.|\Z)", p) for p in parts[:-1])
+    if in_article and _PROSE.match(last):
+        return 1.0
+    if _FURNITURE_TAG.match(last) or _FURNITURE_STYLE.search(_STORY.sub("", _STATE.sub("", last))):
+        return FURNITURE
     return FURNITURE if re.match(r"header(?:\.|\Z)", last) and not in_article else 1.0
 
 
@@ -49,7 +55,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """Merge the pages of each host: (host, branch, pages, importance) for every element path.
 
     Importance is the entropy of the element's contents over the pages that have it, from 0
-    (always the same) to 1 (always different). Copies count once: pages of a host whose texts
+    (always the same) to 1 (always different), with one more page counted as different: the
+    fewer pages there are, the less their likeness says. Copies count once: pages of a host whose texts
     outside page furniture are equal, and the same content fetched again from the same url.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,17 +86,16 @@ def style_tree(pages: DataFrame) -> DataFrame:
         "host", "branch", "content").agg(F.count_distinct("address").alias("n"))
     merged = contents.groupBy("host", "branch").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
-    return merged.withColumn("importance", F.when(F.col("pages") > 1, 1 - F.col("repeats") / (
-        F.col("pages") * F.log("pages"))).otherwise(1.0))
+    alike = F.when(F.col("pages") > 1, F.col("repeats") / F.log("pages")).otherwise(0.0)
+    return merged.withColumn("importance", 1 - alike / (F.col("pages") + 1))
 
 
-def main_texts(pages: DataFrame, least_importance: float = 0.3, few: int = 4) -> DataFrame:
+def main_texts(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
     """Main text of each row of `pages` (page_id, url, html).
 
     An element's branch is removed where its importance, the entropy of its contents over the
-    site times the weight of its presentation, is below `least_importance`. On fewer than `few`
-    pages the entropy says nothing, so presentation decides. Entropy never removes html,
-    body, main or article. White space in a block becomes one space and blocks are joined by a
+    site times the weight of its presentation, is below `least_importance`. A block that is the same
+    on all pages goes from three pages on. Entropy never removes html, body, main or article. White space in a block becomes one space and blocks are joined by a
     line feed.
 
     Returns page_id, url, text and n_chars, one row per input row. Null and empty pages have
@@ -99,7 +105,7 @@ def main_texts(pages: DataFrame, least_importance: float = 0.3, few: int = 4) ->
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string"))
     same = stored(style_tree(rows.select("host", "url", "html")).where(
-        (F.col("pages") >= few) & (F.col("importance") < least_importance)
+        (F.col("importance") < least_importance)
         & ~F.substring_index("branch", "/", -1).rlike("^" + _FRAME)).groupBy("host").agg(
         F.collect_set("branch").alias("noise")), "style-tree")
 

@@ -192,6 +192,16 @@ def test_main_text_without_page_furniture(spark):
     assert found[8].text == found[9].text == "" and found[3].n_chars == len(found[3].text)
 
 
+def test_main_text_under_classes_that_change_from_page_to_page(spark):
+    page = ("<body class='single postid-{0}' id=p{0}><article id='post-{0}' class='post-{0}'><div class='box box-{0}'>Same on all pages</div>"
+            "<p class='lead social'>Lead {0}</p><div class='related-story'>Story {0}</div><div class='related-links'>More {0}</div></article>")
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(5)]
+    two = [(10 + i, f"https://b.example/{i}", page.format(i)) for i in range(2)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows + two, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(5)] == [f"Lead {i}\nStory {i}" for i in range(5)]
+    assert [found[10 + i] for i in range(2)] == [f"Same on all pages\nLead {i}\nStory {i}" for i in range(2)]
+
+
 def test_main_text_on_a_host_made_mostly_of_copies(spark):
     page = "<body><div class=x7>Same on all pages</div><div class=ad>{1}</div><div class=text><p>Story {0}</p></div><i>{2}</i>"
     copies = [(i, f"https://a.example/{i}", page.format("copied", i, "")) for i in range(75)]
@@ -225,6 +235,30 @@ def test_personal_data_spans(spark):
     assert {i: r.base_sha256 for i, r in found.items()} == {i: hashlib.sha256(b.encode()).hexdigest() for i, b in base.items()}
 
 
+def planted_texts():
+    """Made-up personal data in made-up sentences, and numbers that aren't any: (text, kind or None)."""
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR1420041010050500013M02606", "NL91ABNA0417164300"]
+    for i in range(10):
+        yield f"Write to reader{i} [at] mail{i} [dot] org for more", "address"
+        yield f"The form gave {100 + 7 * i}-{11 + i}-{2000 + i} as the number", "ssn"
+        yield f"Ring me at ({212 + 10 * i}) 555-01{10 + i} after six", "local_phone"
+        yield f"Transfer it to {accounts[i % 4]} by Monday", "iban"
+        yield f"We met (at) home. Then {i} of us left", None
+        yield f"Parts 000-{10 + i}-0000 and AB{10 + i} 3456 7890 1234 5678 are sold out", None
+
+
+def test_personal_data_beyond_the_patterns_is_found_among_many_plain_matches(spark):
+    planted = list(planted_texts())
+    plain = [f"mail a{i}@b.example or call +1 555 010 {1000 + i} from 10.0.0.{i % 200}" for i in range(300)]
+    rows = list(enumerate([t for t, _ in planted] + plain))
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    hits = [found[i].split(":")[0] == kind for i, (_, kind) in enumerate(planted) if kind]
+    wrong = [found[i] for i, (_, kind) in enumerate(planted) if kind is None and found[i]]
+    assert sum(hits) / len(hits) >= 0.9 and len(wrong) <= 2
+    assert found[0] == "address:9:37"
+    assert found[len(planted)] == "email:5:17,phone:26:41,ip:47:55"
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ["Released under the MIT License. MIT-license!", "Licensed under CC BY-NC 4.0.", "a mit, no license", None, "public license"]
     found = {r.doc_id: r for r in scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
