@@ -29,7 +29,7 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
         shingles, counts = Shingler(size), np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for body in batch.column("text"):
-                counts += np.bincount(_counter(shingles(body.as_py())), minlength=COUNTERS)
+                np.add.at(counts, _counter(shingles(body.as_py())), 1)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
 
