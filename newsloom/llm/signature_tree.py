@@ -18,6 +18,8 @@ from newsloom.llm.shingles import Shingler
 
 #: Counters for the frequency of shingles; a fixed number, whatever the size of the corpus.
 COUNTERS = 1 << 18
+#: Shingles of the texts compared last that a task keeps, as a text is often in many pairs.
+RECENT = 1 << 22
 #: 64-bit words of a set's bitmap.
 WORDS = 16
 BITS = [f"bits{i}" for i in range(WORDS)]
@@ -82,15 +84,22 @@ def shingle_sets(texts: DataFrame, size: int, per_cent: int) -> DataFrame:
 def linked_pairs(pairs: DataFrame, sets: DataFrame, size: int, per_cent: int) -> DataFrame:
     """The rows of `pairs` (a, b) whose texts have shingle sets with at least `per_cent` of their union in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, last, right = Shingler(size), None, None
+        shingles, recent, held = Shingler(size), {}, 0
         for batch in batches:
             kept = []
-            for b, text_a, text_b in zip(*(batch.column(c) for c in ("b", "text_a", "text_b"))):
-                if b != last:
-                    last, right = b, shingles(text_b.as_py())
-                left = shingles(text_a.as_py())
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                kept.append(100 * common >= per_cent * (len(left) + len(right) - common))
+            for a, b, *texts in zip(*(batch.column(c) for c in ("a", "b", "text_a", "text_b"))):
+                both = []
+                for row, text in zip((a.as_py(), b.as_py()), texts):
+                    found = recent.get(row)
+                    if found is None:
+                        found = shingles(text.as_py())
+                        if held + len(found) > RECENT:
+                            recent, held = {}, 0
+                        recent[row] = found
+                        held += len(found)
+                    both.append(found)
+                common = len(np.intersect1d(*both, assume_unique=True))
+                kept.append(100 * common >= per_cent * (len(both[0]) + len(both[1]) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "named")
