@@ -12,15 +12,30 @@ bsd | Redistribution and use in source and binary forms, with or without modific
 bsd | Redistribution and use in source and binary forms | source and binary forms
 bsd | governed by a BSD-style license | BSD-style license
 bsd | Released under the BSD License | BSD License
+bsd | under the terms of the BSD License | BSD License
 bsd | Released under the BSD 2-Clause License | BSD 2-Clause
 bsd | Released under the BSD 3-Clause License | BSD 3-Clause
 0bsd | for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED "AS IS" | fee is hereby granted. THE SOFTWARE IS PROVIDED
 isc | Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies | fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies
 isc | Released under the ISC License | ISC License
+isc | under the terms of the ISC License | ISC License
 mit | Released under the MIT License | MIT License
+mit | under the terms of the MIT License | MIT License
 mit | obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies | deal in the Software without restriction
 gpl | Licensed under the GNU General Public License, version 3 | GNU General Public License
 gpl | redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation | GNU General Public License
+gpl | GNU GPL | GNU GPL
+gpl | GPLv2 | GPLv2
+gpl | GPLv3 | GPLv3
+lgpl | GNU LGPL | GNU LGPL
+lgpl | LGPLv2 | LGPLv2
+lgpl | LGPLv3 | LGPLv3
+agpl | GNU AGPL | GNU AGPL
+agpl | AGPLv3 | AGPLv3
+artistic | Artistic License 1.0 | Artistic License 1.0
+artistic | Artistic License 2.0 | Artistic License 2.0
+artistic | under the Artistic License | under the Artistic License
+artistic | under the terms of the Artistic License | terms of the Artistic License
 lgpl | under the terms of the GNU Lesser General Public License | GNU Lesser General Public License
 lgpl | under the terms of the GNU Library General Public License | GNU Library General Public License
 agpl | under the terms of the GNU Affero General Public License | GNU Affero General Public License
@@ -47,6 +62,8 @@ _SPDX = {"apache-2.0": "Apache-2.0", "bsd": "BSD", "0bsd": "0BSD", "isc": "ISC",
 
 def _notices() -> list[tuple[str, str, str]]:
     found = [tuple(line.split(" | ")) for line in _SOFTWARE.strip().split("\n")]
+    found += [(label, notice.replace("License", "Licence"), phrase.replace("License", "Licence"))
+              for label, notice, phrase in found if "License" in phrase]
     for code, terms in _CREATIVE_COMMONS.items():
         older = terms.replace("ShareAlike", "Share Alike").replace("NonCommercial", "Non-Commercial").replace(
             "NoDerivatives", "NoDerivs")

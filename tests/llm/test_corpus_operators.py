@@ -13,6 +13,7 @@ from corpus_pipeline import one_of_each_group, one_of_each_text
 from newsloom.llm.components import connected_components
 from newsloom.llm.exact_dedup import exact_duplicates
 from newsloom.llm.language_id import LanguageModel, letter_profile
+from newsloom.llm.licence_notices import NOTICES
 from newsloom.llm.licences import scan_licences
 from newsloom.llm.mixing import mix_sources, poisson_steps
 from newsloom.llm.packing import pack_documents
@@ -286,6 +287,25 @@ def test_licences_in_their_own_words(spark):
     assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts)
 
 
+def test_short_mentions_and_other_spellings_of_licences(spark):
+    texts = {"The project uses GPLv3": "gpl", "It is under GNU GPL v2": "gpl", "under the terms of the MIT licence": "mit",
+             "perl, Artistic License 2.0": "artistic", "the painter took artistic license": "", "license mit": "",
+             "Licence: Apache Licence, Version 2.0": "apache-2.0", "general public": "", "License 2.0 of the Artistic": ""}
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_mandatory_phrases_are_found_wherever_they_stand(spark):
+    rng = np.random.default_rng(5)
+    vocabulary = sorted({w for _, _, phrase in NOTICES for w in phrase.split()})
+    alone = {notice: label for label, notice, phrase in NOTICES if notice == phrase}
+    texts = [" ".join(rng.choice(vocabulary, 30)) + " . " + notice + " . " + " ".join(rng.choice(vocabulary, 30)) for notice in alone]
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    labels = {r.doc_id: r.labels.split(",") for r in found.collect()}
+    # A longer notice can begin at the same word only if the words after it complete it, which these don't.
+    assert [label for i, label in enumerate(alone.values()) if label not in labels[i]] == []
+
+
 def test_licences_do_not_depend_on_other_words_or_texts(spark):
     notice = "Licensed under the Mozilla Public License 2.0"
     other = "subject to terms, sublicense, merchantability, redistribution and waived neighboring rights "
