@@ -8,8 +8,9 @@ A site's strategy says how article URLs are found from its root sitemap:
 * ``flat``: the root's own locs with at least ``min_parts`` '/'-pieces,
   de-duplicated by exact string in order of first occurrence.
 
-All sites and days are discovered in one plan; a source whose root or chosen
-child has no usable download yields no rows and one reject.
+All sites and days are discovered together: first what every root lists, then the
+children that were chosen. Other children, such as large archives, are not parsed. A source
+whose root or chosen child has no usable download yields no rows and one reject.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.config import checkpoint_root
+from newsloom.config import checkpoint_root, written
 from newsloom.functions import sitemap as sm
 from newsloom.functions.urls import url_pieces
 from newsloom.operators.sitemaps import latest_usable
@@ -51,24 +52,27 @@ def source_days(sources: DataFrame, sf: DataFrame, run_date: dt.date | None = No
 
 
 def resolve_sitemaps(sources: DataFrame, sf: DataFrame, run_date: dt.date | None = None) -> DataFrame:
-    """Per active source and day: the root's usable download and the chosen child's.
+    """Per active source and day: the locs of its root, the chosen child and that child's URLs.
 
-    Columns: run_date, source_id, source, source_rank, strategy, min_parts,
-    sitemap_url, root_fetch_id, root_body, child_url, child_fetch_id, child_body.
+    Adds run_date, root_locs, child_url and child_urls to the columns of ``sources``; root_locs and
+    child_urls are NULL without a usable download. The result is stored, so each sitemap is
+    parsed once however often it is used.
     """
     if run_date is not None:
         sf = sf.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    latest = latest_usable(sf)
     pairs = source_days(sources, sf, run_date)
-    root = latest.select("source_id", "run_date", F.col("url").alias("sitemap_url"),
-                         F.col("fetch_id").alias("root_fetch_id"), F.col("body").alias("root_body"))
-    with_root = pairs.join(root, ["source_id", "run_date", "sitemap_url"], "left")
-    child_url = (F.when(F.col("strategy") == "after_lastmod", sm.child_after_lastmod("root_body"))
-                 .when(F.col("strategy") == "by_position", sm.child_by_position("root_body", F.col("child_index"))))
-    with_child_url = with_root.withColumn("child_url", child_url)
-    child = latest.select("source_id", "run_date", F.col("url").alias("child_url"),
-                          F.col("fetch_id").alias("child_fetch_id"), F.col("body").alias("child_body"))
-    return with_child_url.join(child, ["source_id", "run_date", "child_url"], "left")
+    roots = latest_usable(
+        sf.join(sources.select("source_id", F.col("sitemap_url").alias("url")), ["source_id", "url"], "left_semi"),
+        root_locs=sm.locs("body"), after_lastmod=sm.child_after_lastmod("body")).withColumnRenamed("url", "sitemap_url")
+    child_url = (F.when(F.col("strategy") == "after_lastmod", F.col("after_lastmod"))
+                 .when(F.col("strategy") == "by_position", F.get("root_locs", F.col("child_index"))))
+    chosen = written(pairs.join(roots, ["source_id", "run_date", "sitemap_url"], "left")
+                     .withColumn("child_url", child_url).drop("after_lastmod"), "roots")
+    keys = ["source_id", "run_date", "child_url"]
+    wanted = chosen.where(F.col("child_url").isNotNull()).select(*keys).withColumnRenamed("child_url", "url")
+    children = latest_usable(sf.join(wanted, ["source_id", "run_date", "url"], "left_semi"),
+                             child_urls=sm.url_entry_locs("body")).withColumnRenamed("url", "child_url")
+    return written(chosen.join(children, keys, "left"), "sitemaps")
 
 
 def discover(sources: DataFrame, sf: DataFrame, run_date: dt.date | None = None
@@ -78,20 +82,18 @@ def discover(sources: DataFrame, sf: DataFrame, run_date: dt.date | None = None
     ``sources`` should hold the active sites only.
     """
     resolved = resolve_sitemaps(sources, sf, run_date)
-    flat_urls = F.array_distinct(F.filter(sm.locs("root_body"),
-                                          lambda u: url_pieces(u) >= F.col("min_parts")))
-    urls = (F.when(F.col("strategy") == "flat", flat_urls)
-            .when(F.col("child_body").isNotNull(), sm.url_entry_locs("child_body")))
-    ok = F.col("root_body").isNotNull() & ((F.col("strategy") == "flat") | F.col("child_body").isNotNull())
+    flat_urls = F.array_distinct(F.filter("root_locs", lambda u: url_pieces(u) >= F.col("min_parts")))
+    urls = F.when(F.col("strategy") == "flat", flat_urls).otherwise(F.col("child_urls"))
+    ok = F.col("root_locs").isNotNull() & ((F.col("strategy") == "flat") | F.col("child_urls").isNotNull())
     frontier = (resolved.where(ok)
                 .select("run_date", "source", "source_rank",
                         F.posexplode(urls).alias("pos", "url"))
                 .select(*FRONTIER_COLUMNS))
     rejects = resolved.where(~ok).select(
         "run_date", "source",
-        F.when(F.col("root_body").isNull(), F.col("sitemap_url")).otherwise(F.col("child_url")).alias("url"),
+        F.when(F.col("root_locs").isNull(), F.col("sitemap_url")).otherwise(F.col("child_url")).alias("url"),
         F.lit("source").alias("stage"),
-        F.when(F.col("root_body").isNull(), "root").otherwise("child").alias("reason"))
+        F.when(F.col("root_locs").isNull(), "root").otherwise("child").alias("reason"))
     return frontier, rejects
 
 
@@ -105,11 +107,9 @@ def recursive_discovery(sources: DataFrame, sf: DataFrame) -> DataFrame:
     The loop stops as soon as a level reaches no new sitemap.
     """
     checkpoint_root(sf.sparkSession)
-    latest = latest_usable(sf).withColumn("kind", sm.root_local_name("body"))
-    pages = latest.select("source_id", "run_date", "url", "kind",
-                          F.when(F.col("kind") == "sitemapindex", sm.locs("body")).alias("children"),
-                          F.when(F.col("kind") == "urlset", sm.url_entry_locs("body")).alias("articles"))
-    pages = pages.checkpoint(eager=True)
+    kind = sm.root_local_name("body")
+    pages = latest_usable(sf, children=F.when(kind == "sitemapindex", sm.locs("body")),
+                          articles=F.when(kind == "urlset", sm.url_entry_locs("body"))).checkpoint(eager=True)
     level = source_days(sources, sf).select("source_id", "source", "run_date",
                                             F.col("sitemap_url").alias("url"))
     visited = level.select("source_id", "run_date", "url")

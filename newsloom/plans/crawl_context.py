@@ -15,11 +15,15 @@ from newsloom.sources import crawl
 
 
 class Crawl:
-    """The stored crawl under ``data_dir`` and the plans most jobs start from."""
+    """The stored crawl under ``data_dir`` and the plans most jobs start from.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Several crawls can share the folder; ``tables`` is what the names of this one's tables start with.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables: str = ""):
         self.spark = spark
         self.data_dir = data_dir
+        self.tables = tables
         checkpoint_root(spark)
         ship_code(spark)
 
@@ -28,7 +32,7 @@ class Crawl:
 
     @cached_property
     def all_sources(self) -> DataFrame:
-        return crawl.news_sources(self.spark, self.data_dir)
+        return crawl.news_sources(self.spark, self.data_dir, self.tables)
 
     @cached_property
     def sources(self) -> DataFrame:
@@ -36,15 +40,15 @@ class Crawl:
 
     @cached_property
     def sf(self) -> DataFrame:
-        return crawl.sitemap_fetches(self.spark, self.data_dir)
+        return crawl.sitemap_fetches(self.spark, self.data_dir, self.tables)
 
     @cached_property
     def pf(self) -> DataFrame:
-        return crawl.page_fetches(self.spark, self.data_dir)
+        return crawl.page_fetches(self.spark, self.data_dir, self.tables)
 
     @cached_property
     def tm(self) -> DataFrame:
-        return crawl.translation_memory(self.spark, self.data_dir)
+        return crawl.translation_memory(self.spark, self.data_dir, self.tables)
 
     @cached_property
     def landed(self) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.config import job_dir
-from newsloom.functions import sitemap as sm
 from newsloom.functions.urls import url_category as category_of, url_host
 from newsloom.operators import articles as A
 from newsloom.operators import frontier as FR
@@ -85,8 +84,8 @@ def discover_columns():
 
 
 def _strategy_frontier(c: Crawl, strategy: str) -> DataFrame:
-    names = c.sources.where(F.col("strategy") == strategy).select("source")
-    return c.frontier.join(names, "source", "left_semi").select(*FRONTIER_OUT)
+    frontier, _ = discover(c.sources.where(F.col("strategy") == strategy), c.sf)
+    return frontier.select(*FRONTIER_OUT)
 
 
 def discover_after_lastmod(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +114,8 @@ def sitemap_health(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Crawl(spark, data_dir)
     resolved = resolve_sitemaps(c.sources, c.sf).select(
         "run_date", "source", "source_id", "strategy",
-        F.col("root_body").isNotNull().alias("root_ok"),
-        F.when(F.col("strategy") != "flat", F.col("child_body").isNotNull()).alias("child_ok"))
+        F.col("root_locs").isNotNull().alias("root_ok"),
+        F.when(F.col("strategy") != "flat", F.col("child_urls").isNotNull()).alias("child_ok"))
     attempts = (c.sf.select("fetch_id", "source_id", "run_date", P.ok_response().alias("ok"))
                 .dropDuplicates(["fetch_id"]).groupBy("source_id", "run_date")
                 .agg(F.count("*").cast("int").alias("attempts"), F.count_if(~F.col("ok")).cast("int").alias("failed")))
@@ -163,8 +162,7 @@ def limit_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct locs of each site's root sitemap per day, with first position and copies."""
     c = Crawl(spark, data_dir)
-    roots = resolve_sitemaps(c.sources, c.sf).where(F.col("root_body").isNotNull())
-    locs = roots.select("run_date", "source", F.posexplode(sm.locs("root_body")).alias("pos", "url"))
+    locs = resolve_sitemaps(c.sources, c.sf).select("run_date", "source", F.posexplode("root_locs").alias("pos", "url"))
     return FR.distinct_urls(locs)
 
 

@@ -3,7 +3,8 @@ import decimal
 
 import duckdb
 
-TABLES = ["news_sources", "sitemap_fetches", "page_fetches", "translation_memory", "landed_files"]
+TABLES = ["news_sources", "sitemap_fetches", "page_fetches", "translation_memory", "landed_files",
+          "regional_page_fetches", "regional_translation_memory"]
 
 
 def norm(v):
