@@ -11,6 +11,7 @@ from newsloom.operators import sketches as K
 from newsloom.functions.urls import url_category, url_host, url_website
 from newsloom.plans.crawl_context import Crawl
 from newsloom.streaming import fetch_log, landing as landing_stream, sitemap_log
+from newsloom.streaming.compaction import CompactedWarehouse
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,15 @@ def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_stream.current_landed_rows(spark, f"{root}/table")
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing area into a warehouse that merges its loads after each day; returns the last snapshot."""
+    c = Crawl(spark, data_dir)
+    root = c.out("compacted_warehouse")
+    warehouse = CompactedWarehouse(spark, f"{root}/table")
+    warehouse.run(table_path(data_dir, "landed_files"), f"{root}/checkpoint")
+    return warehouse.last_snapshot()
+
+
 def stream_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running article counts per date and website from the landing stream."""
     c = Crawl(spark, data_dir)

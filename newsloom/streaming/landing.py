@@ -9,7 +9,7 @@ them. Records that do not parse go to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +31,14 @@ COUNT_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
                              T.StructField("failed", T.LongType())])
 
 
-def _parsed(batch: DataFrame) -> DataFrame:
-    return (parse_landed(batch.select(F.struct("file_path", "file_id").alias("k"), "content"), key="k")
-            .select("k.file_path", "k.file_id", "line", *ARTICLE_COLUMNS, "valid"))
+def parsed_rows(batch: DataFrame, key: Column | None = None) -> DataFrame:
+    """The records of landed files with the fields of ``key``: file_path and file_id, unless given."""
+    key = F.struct("file_path", "file_id") if key is None else key
+    return (parse_landed(batch.select(key.alias("k"), "content"), key="k")
+            .select("k.*", "line", *ARTICLE_COLUMNS, "valid"))
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame) -> DataFrame:
     latest = versions.groupBy("file_path").agg(F.max(F.struct("arrived_at", "file_id")).alias("m"))
     return latest.select("file_path", F.col("m.file_id").alias("file_id"))
 
@@ -47,7 +49,7 @@ def ingest_landed_files(spark: SparkSession, landing: str, warehouse: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.select("file_path", "file_id", "arrived_at").write.mode("overwrite").parquet(
             batch_path(f"{warehouse}/versions", batch_id))
-        parsed = _parsed(batch).persist()
+        parsed = parsed_rows(batch).persist()
         parsed.where("valid").drop("valid").write.mode("overwrite").parquet(
             batch_path(f"{warehouse}/rows", batch_id))
         parsed.where("NOT valid").drop("valid").write.mode("overwrite").parquet(
@@ -61,7 +63,7 @@ def current_landed_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     """The warehouse table: rows of each file path's latest arrival."""
     versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{warehouse}/versions")
     rows = spark.read.schema(ROW_SCHEMA).parquet(f"{warehouse}/rows")
-    return (rows.join(_latest_versions(versions), ["file_path", "file_id"], "left_semi")
+    return (rows.join(latest_versions(versions), ["file_path", "file_id"], "left_semi")
             .select("file_path", "line", *ARTICLE_COLUMNS))
 
 
@@ -76,7 +78,7 @@ def stream_landed_counts(spark: SparkSession, landing: str, store: str, checkpoi
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.select("file_path", "file_id", "arrived_at").write.mode("overwrite").parquet(
             batch_path(f"{store}/versions", batch_id))
-        counts = (_parsed(batch).where("valid").groupBy("file_path", "file_id", "date", "website")
+        counts = (parsed_rows(batch).where("valid").groupBy("file_path", "file_id", "date", "website")
                   .agg(F.count("*").alias("articles"), F.count_if(F.col("title").isNull()).alias("failed")))
         counts.write.mode("overwrite").parquet(batch_path(f"{store}/counts", batch_id))
 
@@ -87,6 +89,6 @@ def landed_counts(spark: SparkSession, store: str) -> DataFrame:
     """Running totals per (date, website) over each path's latest arrival."""
     versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{store}/versions")
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{store}/counts")
-    current = counts.join(_latest_versions(versions), ["file_path", "file_id"], "left_semi")
+    current = counts.join(latest_versions(versions), ["file_path", "file_id"], "left_semi")
     return current.groupBy("date", "website").agg(F.sum("articles").cast("bigint").alias("articles"),
                                                   F.sum("failed").cast("bigint").alias("failed"))
