@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.llm import shingles
 from newsloom.llm.centroids import Bounds, cluster_vectors, largest_approach
 from newsloom.llm.hard_negatives import mine_hard_negatives
+from newsloom.llm.shingles import Shingler
 from newsloom.llm.signature_tree import similar_documents
 from newsloom.llm.strassen import strassen_product
 
@@ -130,3 +132,14 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     for found in (cluster_vectors(vectors), mine_hard_negatives(vectors, F.lit(True)), similar_documents(docs)):
         assert found.count() == 0
+
+
+def test_shingle_sets_have_the_size_of_plain_ones(monkeypatch):
+    texts = [None, b"", b" \t", b"one", b" A b\x0bC\x0cd\r\ne ", b"a a a a a a", b"x" * 300 + b" " * 300 + b"y z x y z x y", " é Ü ü".encode()]
+    whole = [Shingler(4)(text) for text in texts]
+    monkeypatch.setattr(shingles, "PIECE", 7)  # cut texts at almost every word
+    for text, found in zip(texts, whole):
+        words = (text or b"").lower().split()
+        size = min(4, len(words))
+        assert len(found) == (len({tuple(words[i:i + size]) for i in range(len(words) - size + 1)}) if size else 0)
+        assert (Shingler(4)(text) == found).all()
