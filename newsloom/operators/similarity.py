@@ -2,22 +2,26 @@
 
 Set similarity is computed exactly with prefix filtering: tokens are ordered
 from rarest to most common, and two sets with Jaccard similarity >= t must
-share a token among the first |S| - ceil(t|S|) + 1 tokens of each. Candidate
-pairs come from an equi-join on those prefix tokens (rare tokens, so small
-groups), are narrowed by a size filter, and are verified exactly. Identical
+share a token among the first |S| - ceil(t|S|) + 1 tokens of each. A token that
+many sets have is joined with one or two later ones, which linked sets share
+too, so the groups that meet stay small as the number of texts grows. Sets are
+compared where they meet, and only similar pairs leave the join. Identical
 sets are collapsed to one representative first, so a story copied to many
 sites costs one set, not a quadratic number of candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.config import checkpoint_root
 from newsloom.functions import text as tx
 from newsloom.functions.urls import canonical_url, url_website
 
+#: Sets expected under one key from which on another word is added to the key.
+CROWD = 30
+
 
 def _ceil_frac(num: int, den: int, size):
     """ceil(num/den * size) in integer arithmetic."""
@@ -31,33 +35,56 @@ def collapse_identical(items: DataFrame, key: str, tokens: str) -> DataFrame:
             .select(F.xxhash64("_sorted").alias("set_hash"), F.col("_sorted").alias("tokens"), "rep", "members"))
 
 
-def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
+def meeting_keys(words: Column, spare: Column, total: int, depth: int) -> Column:
+    """Keys of a set, of which any two linked sets have one in common.
+
+    ``words`` holds the set's (df, id), rarest first; up to ``spare`` of them may be missing from a linked
+    set. A key is one word, or up to ``depth`` words if more than ``CROWD`` of ``total`` sets would have fewer.
+    """
+    def starting_with(known: list[Column], expected: Column, start: Column) -> Column:
+        last = spare + len(known) + 1  # the next common word stands here at the latest
+
+        def key(word: Column, at: Column) -> Column:
+            taken, sets = [*known, word["id"]], expected * word["df"] / F.lit(float(total))
+            found = F.array(F.xxhash64(*taken))
+            if len(taken) == depth:
+                return found
+            return F.when(sets <= CROWD, found).otherwise(starting_with(taken, sets, start + at + 1))
+
+        return F.flatten(F.transform(F.slice(words, start, F.greatest(last - start + 1, F.lit(0))), key))
+
+    return starting_with([], F.lit(float(total)), F.lit(1))
+
+
+def similar_set_pairs(sets: DataFrame, num: int, den: int, least: int = 1) -> DataFrame:
     """Pairs (rep_a < rep_b) of distinct token sets with Jaccard >= num/den, with the similarity.
 
-    ``sets`` has rep (a unique id) and tokens (a distinct array).
+    ``sets`` has rep (a unique id) and tokens (a distinct array, of at least ``least`` tokens). The sets
+    travel with their keys, so this is meant for short texts such as titles and descriptions.
     """
-    sized = sets.select("rep", "tokens", F.size("tokens").alias("n")).where("n > 0")
-    freq = (sized.select(F.explode("tokens").alias("tok")).groupBy("tok").agg(F.count("*").alias("df")))
-    exploded = sized.select("rep", "n", F.explode("tokens").alias("tok"))
-    ranked = exploded.join(freq, "tok")
-    prefix_len = F.col("n") - _ceil_frac(num, den, F.col("n")) + 1
-    ordered = (ranked.groupBy("rep", "n")
-               .agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("_ordered")))
-    prefixes = ordered.select("rep", "n", F.explode(F.slice("_ordered", 1, prefix_len.cast("int"))).alias("p"))
-    tokens = prefixes.select("rep", "n", F.col("p.tok").alias("tok"))
-    a = tokens.alias("a")
-    b = tokens.alias("b")
-    cands = (a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.rep") < F.col("b.rep")))
-             .where(F.col("a.n") * den >= F.col("b.n") * num)
-             .where(F.col("b.n") * den >= F.col("a.n") * num)
-             .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
-    ta = sized.select(F.col("rep").alias("rep_a"), F.col("tokens").alias("ta"))
-    tb = sized.select(F.col("rep").alias("rep_b"), F.col("tokens").alias("tb"))
-    verified = cands.join(ta, "rep_a").join(tb, "rep_b").withColumn(
-        "inter", F.size(F.array_intersect("ta", "tb"))).withColumn(
-        "union", F.size("ta") + F.size("tb") - F.col("inter"))
-    return (verified.where(F.col("inter") * den >= F.col("union") * num)
-            .select("rep_a", "rep_b", (F.col("inter") / F.col("union")).cast("double").alias("sim")))
+    sized = sets.where(F.size("tokens") > 0).select(F.monotonically_increasing_id().alias("id"), "rep", "tokens").checkpoint(eager=True)
+    exploded = sized.select("id", F.explode("tokens").alias("tok"))
+    freq = exploded.groupBy("tok").agg(F.count("*").alias("df")).withColumn(
+        "word", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = exploded.join(freq, "tok").groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("df", F.col("word").alias("id")))).alias("ranked"))
+    # Different sets that are linked share at least this many tokens.
+    depth = min(3, max(-(-num // (den - num)) if den > num else 1, -(-num * least // den)))
+    n = F.size("ranked")
+    spare = n - F.greatest(_ceil_frac(num, den, n), F.lit(depth)).cast("int")
+    keyed = ordered.select("id", F.col("ranked.id").alias("words"), F.explode(F.array_distinct(
+        meeting_keys(F.col("ranked"), spare, max(1, sized.count()), depth))).alias("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    n_a, n_b = F.size("a.words"), F.size("b.words")
+    inter = F.size(F.array_intersect("a.words", "b.words"))
+    similar = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
+                      & (n_a * den >= n_b * num) & (n_b * den >= n_a * num)
+                      & (inter * (num + den) >= (n_a + n_b) * num))
+               .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                       (inter / (n_a + n_b - inter)).cast("double").alias("sim")).distinct())
+    names = sized.select("id", "rep")
+    named = similar.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b")
+    return named.select(F.least("x", "y").alias("rep_a"), F.greatest("x", "y").alias("rep_b"), "sim")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -99,11 +126,12 @@ def story_clusters(nodes: DataFrame, min_words: int = 4, num: int = 3, den: int
                  .join(sets.select("set_hash", "tokens", "rep"), "set_hash")
                  .where(F.col("tokens") == F.array_sort("words"))
                  .select("url", "rep"))
-    pairs = similar_set_pairs(sets, num, den)
-    reps = sets.select(F.col("rep").alias("node"))
-    comp = connected_components(reps, pairs.select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst")))
+    links = similar_set_pairs(sets, num, den, min_words).select(
+        F.col("rep_a").alias("src"), F.col("rep_b").alias("dst")).checkpoint(eager=True)
+    linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    comp = connected_components(linked, links)
     labelled = words.join(member_of, "url", "left").join(comp.withColumnRenamed("node", "rep"), "rep", "left") \
-        .select("url", F.coalesce("label", "url").alias("cluster"))
+        .select("url", F.coalesce("label", "rep", "url").alias("cluster"))
     sizes = labelled.groupBy("cluster").agg(F.count("*").alias("size"))
     return labelled.join(sizes, "cluster").select("url", "cluster", "size")
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -118,3 +119,41 @@ def test_translate_columns_uses_the_answers_of_a_backend(spark, odd_dir):
     for r in rows:
         before = known[r.fetch_id].translated_title
         assert r.translated_title == (before if before is not None or r.title is None else r.title.upper())
+
+
+def made_up_titles(count, words, seed):
+    """Titles of frequent words only, some of them variants of others; made up for the test."""
+    rng = random.Random(seed)
+    titles = []
+    for _ in range(count):
+        title = rng.sample(range(words), rng.randint(4, 9)) if rng.random() < 0.8 or not titles else rng.choice(titles)[1:] + [words]
+        titles.append(title)
+    return [[f"w{w}" for w in t] for t in titles if len(set(t)) >= 4]
+
+
+@pytest.mark.parametrize("num, den, least", [(3, 5, 4), (3, 5, 1), (4, 5, 1), (1, 3, 1)])
+def test_similar_sets_match_brute_force_when_all_words_are_frequent(spark, num, den, least):
+    sets = {tuple(sorted(set(t))) for t in made_up_titles(500, 25, num)} | ({("w1",), ("w1", "w2"), ("w1", "w2", "w3")} if least == 1 else set())
+    rows = [(f"u{i}", list(t)) for i, t in enumerate(sorted(sets))]
+    expected = {}
+    for (a, x), (b, y) in itertools.combinations(rows, 2):
+        common, union = len(set(x) & set(y)), len(set(x) | set(y))
+        if common * den >= union * num:
+            expected[min(a, b), max(a, b)] = common / union
+    found = SIM.similar_set_pairs(spark.createDataFrame(rows, "rep string, tokens array<string>"), num, den, least).collect()
+    assert expected and len(found) == len(expected)
+    assert {(r.rep_a, r.rep_b): r.sim for r in found} == pytest.approx(expected)
+
+
+def test_few_sets_meet_under_a_key_when_all_words_are_frequent(spark):
+    titles = made_up_titles(3000, 60, 5)
+    often = Counter(w for t in titles for w in set(t))
+    ranked = [(i, sorted((often[w], int(w[1:])) for w in set(t))) for i, t in enumerate(titles)]
+    rows = spark.createDataFrame(ranked, "id long, words array<struct<df: long, id: long>>")
+    n = F.size("words")
+    spare = (n - F.ceil(n * 3 / 5)).cast("int")
+    keys = SIM.meeting_keys(F.col("words"), spare, len(titles), 3)
+    groups = rows.select("id", F.explode(keys).alias("key")).groupBy("key").count()
+    meetings = groups.select(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    by_one_word = sum(n * (n - 1) / 2 for n in Counter(w for _, t in ranked for w in t[:len(t) - -(-3 * len(t) // 5) + 1]).values())
+    assert meetings < by_one_word / 4
