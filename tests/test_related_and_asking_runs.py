@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from newsloom import schemas
+from newsloom.operators import related
 from newsloom.operators.related import related_articles
 from newsloom.plans import daily
 from newsloom.streaming import sitemap_log
@@ -87,3 +88,10 @@ def test_a_backfill_asks_for_each_page_and_text_until_it_is_answered(spark, tmp_
         counts = Counter(lines.read().split("\n")[:-1])
     assert counts == {URLS[0]: 1, failing: 2, URLS[2]: 1, "Title 0": 1, "Title 2": 1}
     assert {r.url for r in daily.requested_urls(spark, paths, D2).collect()} == {failing, URLS[2]}
+
+
+def test_related_articles_match_across_blocks(spark, monkeypatch):
+    """Small blocks, so that most matches are in other blocks; the best ones must be found all the same."""
+    monkeypatch.setattr(related, "LOOKED_UP", 100)
+    monkeypatch.setattr(related, "SEARCHED", 250)
+    test_related_articles_match_all_pairs(spark)
