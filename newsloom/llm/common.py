@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from the files, also after executors are lost.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

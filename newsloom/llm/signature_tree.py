@@ -45,15 +45,21 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(46)).astype(np.int64)
 
 
+def least_common(per_cent: int) -> int:
+    """How many rare shingles two linked sets must meet under: what any two different linked sets share, but at most 6."""
+    return 1 if per_cent >= 100 else max(1, min(6, -(-per_cent // (100 - per_cent))))
+
+
 def shingle_sets(texts: DataFrame, size: int, per_cent: int) -> DataFrame:
     """Describe the shingle set of each row of `texts` (doc_id, text).
 
     Returns row (a number of its own), doc_id, text, n (shingles), same (equal for equal sets),
-    keys (the rarest shingles, of which any two linked sets share one), surplus (shingles
+    keys (the rarest shingles, of which any two linked sets share `least_common`), surplus (shingles
     that fell on a bit already set) and the bitmap.
     """
     levels = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts.select("text"), size))
     names = ["row", "doc_id", "text", "n", "same", "keys", "surplus", *BITS]
+    meetings = least_common(per_cent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, row = Shingler(size), TaskContext.get().partitionId() << 40
@@ -61,8 +67,8 @@ def shingle_sets(texts: DataFrame, size: int, per_cent: int) -> DataFrame:
             n, same, keys, surplus, bitmaps = [], [], [], [], []
             for body in batch.column("text"):
                 found = shingles(body.as_py())
-                needed = -(-per_cent * len(found) // 100)
-                rarest = np.lexsort((found, levels.value[_counter(found)]))[:len(found) - needed + 1]
+                needed = max(meetings, -(-per_cent * len(found) // 100))
+                rarest = np.lexsort((found, levels.value[_counter(found)]))[:max(0, len(found) - needed) + meetings]
                 bits = np.zeros(64 * WORDS, np.uint8)
                 bits[(found % np.uint64(64 * WORDS)).astype(np.int64)] = 1
                 n.append(len(found))
@@ -135,12 +141,13 @@ def _descend(pairs: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
 def _proposals(sets: DataFrame, per_cent: int) -> DataFrame:
     """Rows under each rare shingle that several `sets` have: (key, row, n, left, hub).
 
-    `left` counts the shingles from this one on, the rarest first. Where two linked sets first meet,
-    both have enough left for the overlap that they need. `hub` is the smallest set that can be
-    the smaller one of a link found here; keys without one are dropped.
+    `left` counts the shingles from this one on, the rarest first, and those under which two sets may
+    have met before. The first `least_common` times that linked sets meet, both have enough left for
+    the overlap that they need. `hub` is the smallest set that can be the smaller one of a link found
+    here; keys without one are dropped.
     """
     postings = sets.select("row", "n", F.posexplode("keys").alias("at", "key")).select(
-        "key", "row", "n", (F.col("n") - F.col("at")).alias("left"))
+        "key", "row", "n", (F.col("n") - F.col("at") + least_common(per_cent) - 1).alias("left"))
     keys = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"), "keys")
     shared = stored(postings.join(keys, "key"), "shared")
     hubs = stored(shared.where(_can_be_smaller(per_cent)).groupBy("key").agg(F.min(F.struct("n", "row", "left")).alias("hub")), "hubs")
@@ -168,14 +175,15 @@ def _links_between(proposals: DataFrame, sets: DataFrame, roots: DataFrame, size
     """All links between sets of different groups (row, root) made so far, found by going down a tree of signatures.
 
     Groups are its top nodes, branches of about 32 sets come next and single sets last. Groups that
-    share a rare shingle are compared first; only pairs of nodes that may hold a link are opened.
+    share enough rare shingles are compared first; only pairs of nodes that may hold a link are opened.
     """
     group = F.coalesce("root", "row").alias("root")
     groups = stored(proposals.join(roots, "row", "left").groupBy("key", group).agg(
         F.min("n").alias("n"), F.max("left").alias("left"), F.max(_can_be_smaller(per_cent)).alias("smaller")), "groups")
     pairs = stored(groups.where("smaller").alias("x").join(groups.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-        F.col("x.root") != F.col("y.root")) & _enough_left("x", "y", per_cent)).select(
-            F.least("x.root", "y.root").alias("a"), F.greatest("x.root", "y.root").alias("b")).distinct(), "pairs")
+        F.col("x.root") != F.col("y.root")) & (~F.col("y.smaller") | (F.col("x.root") < F.col("y.root"))) & _enough_left(
+            "x", "y", per_cent)).groupBy(F.least("x.root", "y.root").alias("a"), F.greatest("x.root", "y.root").alias("b")).agg(
+                F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least_common(per_cent)).select("a", "b"), "pairs")
     open_ = stored(pairs.select(F.explode(F.array("a", "b")).alias("root")).distinct(), "open")
     members = sets.drop("text", "keys").join(roots, "row", "left").withColumn("root", group).join(open_, "root")
     counts = stored(members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / 32).alias("branches")), "counts")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.llm import shingles
+from newsloom.llm import signature_tree
 from newsloom.llm.centroids import Bounds, cluster_vectors, largest_approach
 from newsloom.llm.hard_negatives import mine_hard_negatives
 from newsloom.llm.shingles import Shingler
@@ -127,6 +128,16 @@ def test_similar_documents_match_all_pairs(spark):
     assert 1 < len(set(root[:48])) < 40
 
 
+def test_texts_with_few_rare_shingles_in_common_are_not_compared(spark, monkeypatch):
+    """Made-up texts, each of which has one passage in common with each other text; none are linked."""
+    passages = {pair: " ".join(f"w{pair[0]}_{pair[1]}_{k}" for k in range(40)) for pair in combinations(range(9), 2)}
+    docs = spark.createDataFrame([(i, " ".join(p for pair, p in passages.items() if i in pair)) for i in range(9)], "doc_id long, text string")
+    opened, descend = [], signature_tree._descend
+    monkeypatch.setattr(signature_tree, "_descend", lambda pairs, *rest: opened.append(pairs.count()) or descend(pairs, *rest))
+    assert {r.component_id for r in similar_documents(docs).collect()} == set(range(9))
+    assert opened[1] < len(passages) / 2  # the pairs of groups that share rare shingles
+
+
 def test_empty_tables(spark):
     vectors = spark.createDataFrame([], VECTORS)
     docs = spark.createDataFrame([], "doc_id long, text string")
