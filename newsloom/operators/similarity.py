@@ -62,7 +62,7 @@ def similar_set_pairs(sets: DataFrame, num: int, den: int, least: int = 1) -> Da
     ``sets`` has rep (a unique id) and tokens (a distinct array, of at least ``least`` tokens). The sets
     travel with their keys, so this is meant for short texts such as titles and descriptions.
     """
-    sized = sets.where(F.size("tokens") > 0).select(F.monotonically_increasing_id().alias("id"), "rep", "tokens").checkpoint(eager=True)
+    sized = sets.where(F.col("rep").isNotNull() & (F.size("tokens") > 0)).select(F.monotonically_increasing_id().alias("id"), "rep", "tokens").checkpoint(eager=True)
     exploded = sized.select("id", F.explode("tokens").alias("tok"))
     freq = exploded.groupBy("tok").agg(F.count("*").alias("df")).withColumn(
         "word", F.monotonically_increasing_id()).checkpoint(eager=True)
