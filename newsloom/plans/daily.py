@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsloom.config import checkpoint_root, ship_code
+from newsloom.config import checkpoint_root, ship_code, written
 from newsloom.functions.urls import url_host
 from newsloom.operators import articles as A
 from newsloom.operators.discovery import discover
@@ -51,7 +51,7 @@ class RunPaths:
 
     @property
     def frontier(self) -> str:
-        return f"{self.root}/frontier"
+        return f"{self.root}/url_lists"  # "frontier" may hold lists of earlier versions, in a folder for each site
 
     @property
     def articles(self) -> str:
@@ -152,7 +152,7 @@ def daily_news_run(spark: SparkSession, data_dir: str, run_date: dt.date, paths:
     sf = crawl.sitemap_fetches(spark, data_dir, crawl_name)
     frontier, source_rejects = discover(sources, sf, run_date)
     _check_sources(source_rejects, on_source_error)
-    storage.save_frontier(frontier, paths.frontier, run_date)
+    storage.save_days(frontier, paths.frontier, run_date)
     saved = limit_frontier(storage.read_frontier(spark, paths.frontier, run_date), limit)
     pf, tm = crawl.page_fetches(spark, data_dir, crawl_name), crawl.translation_memory(spark, data_dir, crawl_name)
     if stored_before is None:
@@ -205,6 +205,7 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
     the batch's days whole, also those without rows, so nothing stays of a day
     that was partly written before a stop. The ledger is written only
     after a batch's tables are, so finished days are never redone or doubled.
+    If there are several batches, the page log is parsed once for all of them.
     ``max_batches`` stops early (as a stop would). Returns all stored days.
     """
     checkpoint_root(spark)
@@ -218,6 +219,9 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
     pf = crawl.page_fetches(spark, data_dir, crawl_name)
     lookup = lookup_table(crawl.translation_memory(spark, data_dir, crawl_name))
     batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
+    fields = None
+    if len(batches) > 1 and not asks:
+        fields = written(A.page_fields(pf.where(F.col("run_date") <= F.lit(pending[-1]).cast("date"))), "page-fields")
     for number, batch in enumerate(batches):
         if max_batches is not None and number >= max_batches:
             break
@@ -229,15 +233,16 @@ def backfill_news_runs(spark: SparkSession, data_dir: str, paths: RunPaths,
         in_batch = F.col("run_date").isin(*batch)
         frontier, source_rejects = discover(sources, sf.where(in_batch))
         _check_sources(source_rejects, on_source_error)
-        storage.replace_frontier_days(frontier.checkpoint(eager=True), paths.frontier, batch)
-        saved = storage.read_frontier(spark, paths.frontier).where(in_batch)
-        scraped = A.scrape(saved, pf.where(F.col("run_date") <= F.lit(max(batch)).cast("date")), lookup,
-                           sources).checkpoint(eager=True)
+        storage.replace_days(frontier.checkpoint(eager=True), paths.frontier, batch)
+        saved = storage.read_frontier(spark, paths.frontier, batch)
+        scrape, pages = (A.scrape, pf) if fields is None else (A.scrape_stored, fields)
+        scraped = scrape(saved, pages.where(F.col("run_date") <= F.lit(batch[-1]).cast("date")), lookup,
+                         sources).checkpoint(eager=True)
         storage.replace_days(A.article_table(scraped), paths.articles, batch)
         rejects = source_rejects.select("run_date", "source", "url", "stage", "reason").unionByName(
             A.rejects(scraped)).checkpoint(eager=True)
         storage.replace_days(rejects, paths.rejects, batch)
-        stored = storage.read_days(spark, paths.articles, ARTICLE_STORE_SCHEMA).where(in_batch)
+        stored = storage.read_days(spark, paths.articles, ARTICLE_STORE_SCHEMA, batch)
         storage.replace_days(stored, paths.published, batch, save=storage.publish_csv)
         _finish(spark, paths, batch)
     return storage.read_days(spark, paths.articles, ARTICLE_STORE_SCHEMA)

@@ -1,6 +1,7 @@
 """The daily run with downloads and translations of its own, and reruns after sites or days became empty."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,20 @@ def test_backfill_leaves_nothing_of_emptied_sites_and_days(spark, tmp_path):
     assert any(p.read_text().startswith("date,website,url") for p in (tmp_path / "out/published/run_date=2026-02-03").glob("*.csv"))
 
 
+def test_backfill_keeps_the_lists_of_a_day_in_one_folder(spark, tmp_path):
+    """Folders for each site and day would take longer to write and to list than everything else."""
+    data = str(tmp_path / "crawl")
+    crawl_tables(spark, data, {(f"s{i}", day): [STORED, NEW] for i in range(5) for day in (D1, D2)})
+    found = []
+    for days in (1, 2):  # pages are parsed for all batches together, or for the only one
+        paths = daily.RunPaths(str(tmp_path / f"out{days}"))
+        found.append(sorted(map(str, daily.backfill_news_runs(spark, data, paths, days_per_batch=days).collect())))
+        folders = sorted(p.name for p in Path(paths.frontier).rglob("*") if p.is_dir())
+        assert folders == ["run_date=2026-02-02", "run_date=2026-02-03"]
+        assert storage.read_frontier(spark, paths.frontier, D2, "s3").count() == 2
+    assert found[0] == found[1] and len(found[0]) == 20
+
+
 def test_only_listed_pages_are_parsed(spark, tmp_path):
     data = str(tmp_path / "crawl")
     crawl_tables(spark, data, {("a", D1): [STORED]})
