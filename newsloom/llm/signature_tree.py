@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.config import ship_code
@@ -18,8 +19,11 @@ from newsloom.llm.shingles import Shingler
 
 #: Counters for the frequency of shingles; a fixed number, whatever the size of the corpus.
 COUNTERS = 1 << 18
-#: Shingles of the texts compared last that a task keeps, as a text is often in many pairs.
-RECENT = 1 << 22
+#: Sets and shingles below a leaf of the tree, about; a task holds two leaves at a time.
+LEAF_SETS = 1 << 11
+LEAF_SHINGLES = 1 << 21
+#: Cells of the tables in which a task counts common values.
+CELLS = 1 << 22
 #: 64-bit words of a set's bitmap.
 WORDS = 16
 BITS = [f"bits{i}" for i in range(WORDS)]
@@ -87,32 +91,102 @@ def shingle_sets(texts: DataFrame, size: int, per_cent: int) -> DataFrame:
         ", ".join(f"{c} long" for c in BITS)))
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, size: int, per_cent: int) -> DataFrame:
-    """The rows of `pairs` (a, b) whose texts have shingle sets with at least `per_cent` of their union in common."""
+def common_values(sets: list[np.ndarray], needed: np.ndarray, left: slice, right: slice) -> np.ndarray:
+    """How many values each set of `left` has in common with each of `right`.
+
+    Sets that share fewer than `needed` values with all others together count as having none.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    while len(column):
+        shared = np.bincount(column)[column] > 1
+        kept = shared & (np.bincount(owner[shared], minlength=len(sets)) >= needed)[owner]
+        if kept.all():
+            break
+        owner, column = owner[kept], column[kept]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = min(columns, max(1, CELLS // len(sets)))
+    common = np.zeros((len(range(len(sets))[left]), len(range(len(sets))[right])), np.float32)
+    for start in range(0, columns, width or 1):
+        part = slice(*np.searchsorted(column, (start, start + width)))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[part], column[part] - start] = 1
+        common += held[left] @ held[right].T
+    return common
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, slice, slice, list[tuple]]]:
+    """The columns of the rows of each pair of leaves (a, b, leaf, ...), and where those of either leaf stand."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for (a, b), group in groupby(rows, key=lambda row: row[:2]):
+        _, _, leaf, *columns = zip(*group)
+        first = leaf.count(a)
+        yield a, b, slice(0, first), slice(0 if a == b else first, len(leaf)), columns
+
+
+def _reached(linked: np.ndarray) -> np.ndarray:
+    """The first node that each node reaches by the links of a symmetric table."""
+    root = np.full(len(linked), -1)
+    for node in range(len(linked)):
+        new = np.zeros(len(linked), bool)
+        new[node] = root[node] < 0
+        while new.any():
+            root[new] = node
+            new = linked[new].any(axis=0) & (root < 0)
+    return root
+
+
+def _below(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The `members` (leaf, ...) of both leaves of each of `pairs` (a, b), side by side."""
+    sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("leaf"))
+    return sides.join(members, "leaf").select("a", "b", *members.columns)
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    return rows.repartition("a", "b").sortWithinPartitions("a", "b", "leaf")
+
+
+def meeting_sets(rows: DataFrame, per_cent: int) -> DataFrame:
+    """Those of `rows` (a, b, leaf, row, n, keys) that share enough rare shingles with a set of the other leaf."""
+    meetings = least_common(per_cent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, recent, held = Shingler(size), {}, 0
-        for batch in batches:
-            kept = []
-            for a, b, *texts in zip(*(batch.column(c) for c in ("a", "b", "text_a", "text_b"))):
-                both = []
-                for row, text in zip((a.as_py(), b.as_py()), texts):
-                    found = recent.get(row)
-                    if found is None:
-                        found = shingles(text.as_py())
-                        if held + len(found) > RECENT:
-                            recent, held = {}, 0
-                        recent[row] = found
-                        held += len(found)
-                    both.append(found)
-                common = len(np.intersect1d(*both, assume_unique=True))
-                kept.append(100 * common >= per_cent * (len(both[0]) + len(both[1]) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "named")
-    texts = stored(sets.select("row", "text").join(named, "row"), "texts")  # most sets are in no pair
-    with_b = pairs.join(texts.toDF("b", "text_b"), "b")
-    return with_b.join(texts.toDF("a", "text_a"), "a").select(
-        "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+        for a, b, left, right, (row, n, keys) in _meetings(batches):
+            row, n = np.array(row), np.array(n, np.int64)
+            near = common_values([np.array(k, np.int64) for k in keys], np.full(len(row), meetings), left, right) >= meetings
+            x, y = n[left, None], n[None, right]
+            near &= (100 * x >= per_cent * y) & (100 * y >= per_cent * x) & (row[left, None] != row[None, right])
+            leaves = [(a, row[left][near.any(axis=1)])] + [(b, row[right][near.any(axis=0)])] * (a != b)
+            for leaf, found in leaves:
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), v)) for v in (a, b, leaf)] + [pa.array(found)], names=["a", "b", "leaf", "row"])
+
+    return _together(rows).mapInArrow(run, "a long, b long, leaf long, row long")
+
+
+def linked_sets(rows: DataFrame, size: int, per_cent: int) -> DataFrame:
+    """Links (a, b) that join those of `rows` (a, b, leaf, row, text) whose shingle sets are alike.
+
+    Sets are linked if they have at least `per_cent` of their union in common. All sets of two leaves
+    are compared; of the links found, as many are returned as keep the same sets connected.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingler(size)
+        for _, _, left, right, (row, texts) in _meetings(batches):
+            row, sets = np.array(row), [shingles(text) for text in texts]
+            n = np.array([len(s) for s in sets])
+            common = common_values(sets, -(-per_cent * n // 100), left, right)
+            linked = np.zeros((len(row), len(row)), bool)
+            linked[left, right] = (100 + per_cent) * common.astype(np.int64) >= per_cent * (n[left, None] + n[None, right])
+            root = _reached(linked | linked.T)
+            joined = root != np.arange(len(row))
+            if joined.any():
+                yield pa.RecordBatch.from_arrays([pa.array(row[joined]), pa.array(row[root[joined]])], names=["a", "b"])
+
+    return _together(rows).mapInArrow(run, "a long, b long")
 
 
 def _may_link(per_cent: int) -> Column:
@@ -132,67 +206,78 @@ def _nodes(members: DataFrame, parent: str, node: str) -> DataFrame:
 
 
 def _descend(pairs: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
-    """Replace pairs (a, b) of nodes by those pairs of their children that may hold linked sets."""
+    """Replace pairs (a, b) of nodes, or of a node and itself, by those pairs of their children that may hold linked sets."""
     left = pairs.join(nodes.select(F.col("parent").alias("a"), F.struct(*nodes.columns).alias("x")), "a")
     both = left.join(nodes.select(F.col("parent").alias("b"), F.struct(*nodes.columns).alias("y")), "b")
-    return stored(both.where(_may_link(per_cent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "pairs")
+    once = (F.col("a") != F.col("b")) | (F.col("x.node") <= F.col("y.node"))
+    return stored(both.where(once & _may_link(per_cent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "pairs")
+
+
+def _can_be_smaller(per_cent: int) -> Column:
+    return (100 + per_cent) * F.col("left") >= 2 * per_cent * F.col("n")
+
+
+def _with_hubs(postings: DataFrame, per_cent: int) -> DataFrame:
+    """Give each key of `postings` (key, row, n, left) its hub, the smallest set that can be the smaller one of a link found there.
+
+    Keys without a hub or of one set only are dropped, and so are sets left with fewer keys than linked sets share.
+    """
+    hubs = stored(postings.groupBy("key").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.when(_can_be_smaller(per_cent), F.struct("n", "row"))).alias("hub")).where(
+            "rows > 1 and hub is not null").select("key", F.col("hub.row").alias("hub")), "hubs")
+    shared = stored(postings.join(hubs, "key"), "shared")
+    enough = shared.groupBy("row").agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= least_common(per_cent))
+    return stored(shared.join(enough.select("row"), "row"), "proposals")
 
 
 def _proposals(sets: DataFrame, per_cent: int) -> DataFrame:
-    """Rows under each rare shingle that several `sets` have: (key, row, n, left, hub).
+    """The rare shingles that several `sets` have: (key, row, n, left, hub).
 
     `left` counts the shingles from this one on, the rarest first, and those under which two sets may
     have met before. The first `least_common` times that linked sets meet, both have enough left for
-    the overlap that they need. `hub` is the smallest set that can be the smaller one of a link found
-    here; keys without one are dropped.
+    the overlap that they need.
     """
     postings = sets.select("row", "n", F.posexplode("keys").alias("at", "key")).select(
         "key", "row", "n", (F.col("n") - F.col("at") + least_common(per_cent) - 1).alias("left"))
-    keys = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"), "keys")
-    shared = stored(postings.join(keys, "key"), "shared")
-    hubs = stored(shared.where(_can_be_smaller(per_cent)).groupBy("key").agg(F.min(F.struct("n", "row", "left")).alias("hub")), "hubs")
-    return stored(shared.join(hubs, "key"), "proposals")
-
+    return _with_hubs(_with_hubs(postings, per_cent).drop("hub"), per_cent)  # sets dropped first leave others alone
 
-def _can_be_smaller(per_cent: int) -> Column:
-    return (100 + per_cent) * F.col("left") >= 2 * per_cent * F.col("n")
-
-
-def _enough_left(x: str, y: str, per_cent: int) -> Column:
-    return (100 + per_cent) * F.least(f"{x}.left", f"{y}.left") >= per_cent * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
+def _neighbours(proposals: DataFrame, per_cent: int) -> DataFrame:
+    """The sets around each hub: (hub, row). Linked sets are around at least one hub together.
 
-def _links_to_hubs(proposals: DataFrame, sets: DataFrame, size: int, per_cent: int) -> DataFrame:
-    """Link each set with the hub that it meets most often, if their texts are alike enough."""
-    met = proposals.alias("x").where((F.col("row") != F.col("hub.row")) & _enough_left("x", "hub", per_cent))
-    votes = met.groupBy("row", F.col("hub.row").alias("hub")).agg(F.count(F.lit(1)).alias("votes"))
-    best = stored(votes.groupBy(F.col("row").alias("a")).agg(F.max_by("hub", F.struct("votes", "hub")).alias("b")), "hubs")
-    single = _nodes(sets, "row", "row")
-    return stored(linked_pairs(_descend(best, single, per_cent), sets, size, per_cent), "hub-links")
+    They share `least_common` keys, so each can leave the hubs of fewer than half of these keys.
+    """
+    votes = proposals.groupBy("row", "hub").agg(F.count(F.lit(1)).alias("votes"))
+    so_far = F.sum("votes").over(Window.partitionBy("row").orderBy("votes", "hub"))
+    around = stored(votes.withColumn("so_far", so_far).where(
+        F.col("so_far") > (least_common(per_cent) - 1) // 2).select("hub", "row"), "around")
+    several = around.groupBy("hub").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("hub")
+    return around.join(several, "hub")
 
 
-def _links_between(proposals: DataFrame, sets: DataFrame, roots: DataFrame, size: int, per_cent: int) -> DataFrame:
-    """All links between sets of different groups (row, root) made so far, found by going down a tree of signatures.
+def _links(sets: DataFrame, size: int, per_cent: int) -> DataFrame:
+    """Links that connect all linked `sets`, found by going down a tree of signatures.
 
-    Groups are its top nodes, branches of about 32 sets come next and single sets last. Groups that
-    share enough rare shingles are compared first; only pairs of nodes that may hold a link are opened.
+    Its top nodes are the sets around a hub. Only if they are many, their branches hold sets of about
+    one size, and leaves a part of these. Sets of two leaves that may hold a link are compared in one
+    task, so no table has a row for each pair of sets.
     """
-    group = F.coalesce("root", "row").alias("root")
-    groups = stored(proposals.join(roots, "row", "left").groupBy("key", group).agg(
-        F.min("n").alias("n"), F.max("left").alias("left"), F.max(_can_be_smaller(per_cent)).alias("smaller")), "groups")
-    pairs = stored(groups.where("smaller").alias("x").join(groups.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-        F.col("x.root") != F.col("y.root")) & (~F.col("y.smaller") | (F.col("x.root") < F.col("y.root"))) & _enough_left(
-            "x", "y", per_cent)).groupBy(F.least("x.root", "y.root").alias("a"), F.greatest("x.root", "y.root").alias("b")).agg(
-                F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least_common(per_cent)).select("a", "b"), "pairs")
-    open_ = stored(pairs.select(F.explode(F.array("a", "b")).alias("root")).distinct(), "open")
-    members = sets.drop("text", "keys").join(roots, "row", "left").withColumn("root", group).join(open_, "root")
-    counts = stored(members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / 32).alias("branches")), "counts")
-    # Equal hashes of two branches would only add pairs to compare.
-    members = stored(members.join(counts, "root").withColumn(
-        "branch", F.xxhash64("root", F.pmod(F.xxhash64("row"), "branches"))), "members")
-    for parent, node in (("root", "branch"), ("branch", "row")):
+    proposals = _proposals(sets, per_cent)
+    members = stored(_neighbours(proposals, per_cent).join(sets.select("row", "n", "surplus", *BITS), "row"), "members")
+    for parent, node, part in (("hub", "branch", F.floor(4 * F.log2("n"))), ("branch", "leaf", F.pmod(F.xxhash64("row"), "leaves"))):
+        # Equal hashes of two nodes would only add sets to compare.
+        leaves = members.groupBy(parent).agg(F.ceil(F.greatest(
+            F.count(F.lit(1)) / LEAF_SETS, F.sum("n") / LEAF_SHINGLES)).alias("leaves"))
+        members = stored(members.join(leaves, parent).withColumn(
+            node, F.xxhash64(parent, F.when(F.col("leaves") > 1, part))).drop("leaves"), "members")
+    pairs = members.select(F.col("hub").alias("a"), F.col("hub").alias("b")).distinct()
+    for parent, node in (("hub", "branch"), ("branch", "leaf")):
         pairs = _descend(pairs, _nodes(members, parent, node), per_cent)
-    return stored(linked_pairs(pairs, sets, size, per_cent), "links")
+    keys = proposals.groupBy("row").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys"))
+    near = stored(meeting_sets(_below(pairs, members.select("leaf", "row").join(keys, "row").select(
+        "leaf", "row", "n", "keys")), per_cent), "near")
+    return stored(linked_sets(near.join(sets.select("row", "text"), "row").select(
+        "a", "b", "leaf", "row", "text"), size, per_cent), "links")
 
 
 def similar_documents(docs: DataFrame, size: int = 4, per_cent: int = 85) -> DataFrame:
@@ -200,8 +285,7 @@ def similar_documents(docs: DataFrame, size: int = 4, per_cent: int = 85) -> Dat
 
     A set holds the distinct runs of `size` words, A-Z lower-cased; a shorter text is one run. Two sets
     are linked if they have at least `per_cent` of their union in common. Equal sets are compared
-    once. Each set is first linked with one likely partner; then links between the groups so far are
-    searched exhaustively, so groups of many copies need no comparison of all their pairs.
+    once. Sets that share rare shingles are gathered and compared in blocks.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group, one row per input row.
     Texts without a word, null among them, have no shingles and are linked with nothing. Rows that repeat
@@ -212,11 +296,7 @@ def similar_documents(docs: DataFrame, size: int = 4, per_cent: int = 85) -> Dat
     rows = stored(shingle_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")), size, per_cent), "sets")
     leading = stored(rows.where("n > 0").groupBy("same").agg(F.min("row").alias("row")).select("row"), "leading")
     sets = rows.drop("doc_id").join(leading, "row")  # read again for the columns that each step needs
-    proposals = _proposals(sets, per_cent)
-    links = _links_to_hubs(proposals, sets, size, per_cent)
-    roots = connected_components(links).withColumnRenamed("node", "row")
-    more = _links_between(proposals, sets, roots, size, per_cent)
-    roots = connected_components(links.union(more)).withColumnRenamed("node", "row")
+    roots = connected_components(_links(sets, size, per_cent)).withColumnRenamed("node", "row")
     first = rows.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
     grouped = stored(sets.select("row", "same").join(first, "same").join(roots, "row", "left").select(
         "same", "first", F.coalesce("root", "row").alias("root")), "grouped")

@@ -138,6 +138,29 @@ def test_texts_with_few_rare_shingles_in_common_are_not_compared(spark, monkeypa
     assert opened[1] < len(passages) / 2  # the pairs of groups that share rare shingles
 
 
+def test_no_table_has_a_row_for_each_pair_of_near_copies(spark, monkeypatch):
+    """Made-up copies of one text, each with three words changed: too many for any two to be linked."""
+    rng, texts = np.random.default_rng(6), []
+    for i in range(150):
+        words = [f"w{k}" for k in range(120)]
+        for at in rng.integers(0, 38, 3) + (0, 40, 80):
+            words[at] = f"new{i}_{at}"
+        texts.append((i, " ".join(words)))
+    counts, store = [], signature_tree.stored
+    monkeypatch.setattr(signature_tree, "stored", lambda df, name: (table := store(df, name), counts.append(table.count()))[0])
+    found = similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == set(range(150))
+    assert max(counts) <= 150 * 25  # the rare shingles of each text; there are 11,175 pairs
+
+
+def test_chains_hold_across_leaves(spark, monkeypatch):
+    """Made-up texts that each overlap enough with the next one only, in three chains."""
+    monkeypatch.setattr(signature_tree, "LEAF_SETS", 3)
+    texts = [(i, " ".join(f"{'abc'[i % 3]}{k}" for k in range(2 * i, 2 * i + 100))) for i in range(60)]
+    found = similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i % 3) for i in range(60)}
+
+
 def test_empty_tables(spark):
     vectors = spark.createDataFrame([], VECTORS)
     docs = spark.createDataFrame([], "doc_id long, text string")
