@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -19,6 +20,10 @@ from newsloom.llm.shingles import Shingler
 
 #: Counters for the frequency of shingles; a fixed number, whatever the size of the corpus.
 COUNTERS = 1 << 18
+#: 64-bit words of the filter that finds the texts to compare; also a fixed number.
+FILTER_WORDS = 1 << 18
+#: Sets with more than this part of all rows as copies are counted once before their keys are shuffled.
+FREQUENT = 0.001
 #: Sets and shingles below a leaf of the tree, about; a task holds two leaves at a time.
 LEAF_SETS = 1 << 11
 LEAF_SHINGLES = 1 << 21
@@ -149,15 +154,26 @@ def _together(rows: DataFrame) -> DataFrame:
 
 
 def meeting_sets(rows: DataFrame, per_cent: int) -> DataFrame:
-    """Those of `rows` (a, b, leaf, row, n, keys) that share enough rare shingles with a set of the other leaf."""
+    """Those of `rows` (a, b, leaf, row, n, keys, before, surplus and the bitmap) that may be linked with a set of the other leaf.
+
+    Two sets may be if their bitmaps share enough bits and, where both have keys, they share enough of
+    these. Sets that also meet around a hub `before` this one are compared there.
+    """
     meetings = least_common(per_cent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b, left, right, (row, n, keys) in _meetings(batches):
-            row, n = np.array(row), np.array(n, np.int64)
-            near = common_values([np.array(k, np.int64) for k in keys], np.full(len(row), meetings), left, right) >= meetings
+        for a, b, left, right, (row, n, keys, before, surplus, *bitmaps) in _meetings(batches):
+            row, n, surplus = np.array(row), np.array(n, np.int64), np.array(surplus, np.int64)
+            bits = np.unpackbits(np.array(bitmaps, np.int64).T.copy().view(np.uint8), axis=1).astype(np.float32)
+            keys, before = ([np.array(v or [], np.int64) for v in column] for column in (keys, before))
+            unknown = np.array([len(k) == 0 for k in keys])
+            near = common_values(keys, np.full(len(row), meetings), left, right) >= meetings
+            near |= unknown[left, None] | unknown[None, right]
+            near &= common_values(before, np.ones(len(row)), left, right) == 0
             x, y = n[left, None], n[None, right]
             near &= (100 * x >= per_cent * y) & (100 * y >= per_cent * x) & (row[left, None] != row[None, right])
+            common = (bits[left] @ bits[right].T).astype(np.int64) + np.minimum(surplus[left, None], surplus[None, right])
+            near &= (100 + per_cent) * common >= per_cent * (x + y)
             leaves = [(a, row[left][near.any(axis=1)])] + [(b, row[right][near.any(axis=0)])] * (a != b)
             for leaf, found in leaves:
                 if len(found):
@@ -167,8 +183,30 @@ def meeting_sets(rows: DataFrame, per_cent: int) -> DataFrame:
     return _together(rows).mapInArrow(run, "a long, b long, leaf long, row long")
 
 
+def packed_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The compressed texts of those rows of `texts` (row, text) that `wanted` (row) names, and of few others.
+
+    The others are dropped by a filter of fixed size before any shuffle, as most texts are never compared.
+    """
+    slot = F.pmod(F.xxhash64("row"), F.lit(64 * FILTER_WORDS)).alias("slot")
+    used = wanted.select(slot).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toPandas()
+    words = np.zeros(FILTER_WORDS, np.int64)
+    words[used["word"].to_numpy(np.int64)] = used["bits"].to_numpy(np.int64)
+    words = texts.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            found = batch.filter(pa.array((words.value[slots >> 6] >> (slots & 63) & 1).astype(bool)))
+            packed = [zlib.compress(text.as_py()) for text in found.column("text")]
+            yield pa.RecordBatch.from_arrays([found.column("row"), pa.array(packed, pa.binary())], names=["row", "text"])
+
+    return texts.select("row", "text", slot).mapInArrow(run, "row long, text binary")
+
+
 def linked_sets(rows: DataFrame, size: int, per_cent: int) -> DataFrame:
-    """Links (a, b) that join those of `rows` (a, b, leaf, row, text) whose shingle sets are alike.
+    """Links (a, b) that join those of `rows` (a, b, leaf, row, compressed text) whose shingle sets are alike.
 
     Sets are linked if they have at least `per_cent` of their union in common. All sets of two leaves
     are compared; of the links found, as many are returned as keep the same sets connected.
@@ -176,7 +214,7 @@ def linked_sets(rows: DataFrame, size: int, per_cent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(size)
         for _, _, left, right, (row, texts) in _meetings(batches):
-            row, sets = np.array(row), [shingles(text) for text in texts]
+            row, sets = np.array(row), [shingles(zlib.decompress(text)) for text in texts]
             n = np.array([len(s) for s in sets])
             common = common_values(sets, -(-per_cent * n // 100), left, right)
             linked = np.zeros((len(row), len(row)), bool)
@@ -217,53 +255,63 @@ def _can_be_smaller(per_cent: int) -> Column:
     return (100 + per_cent) * F.col("left") >= 2 * per_cent * F.col("n")
 
 
-def _with_hubs(postings: DataFrame, per_cent: int) -> DataFrame:
+def _with_hubs(postings: DataFrame, leading: DataFrame, per_cent: int) -> DataFrame:
     """Give each key of `postings` (key, row, n, left) its hub, the smallest set that can be the smaller one of a link found there.
 
-    Keys without a hub or of one set only are dropped, and so are sets left with fewer keys than linked sets share.
+    Keys without a hub or of one row only are dropped, and so are sets left with fewer keys than linked
+    sets share, and rows that aren't `leading`.
     """
-    hubs = stored(postings.groupBy("key").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.when(_can_be_smaller(per_cent), F.struct("n", "row"))).alias("hub")).where(
-            "rows > 1 and hub is not null").select("key", F.col("hub.row").alias("hub")), "hubs")
-    shared = stored(postings.join(hubs, "key"), "shared")
-    enough = shared.groupBy("row").agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= least_common(per_cent))
-    return stored(shared.join(enough.select("row"), "row"), "proposals")
+    under, of = Window.partitionBy("key"), Window.partitionBy("row")
+    shared = postings.select(
+        "key", "row", "n", "left", F.count(F.lit(1)).over(under).alias("rows"),
+        F.min(F.when(_can_be_smaller(per_cent), F.struct("n", "row"))).over(under).alias("hub")).where(
+            "rows > 1 and hub is not null").select("key", "row", "n", "left", F.col("hub.row").alias("hub"))
+    enough = shared.withColumn("keys", F.count(F.lit(1)).over(of)).where(F.col("keys") >= least_common(per_cent))
+    return stored(enough.drop("keys").join(leading.select("row"), "row"), "proposals")
 
 
-def _proposals(sets: DataFrame, per_cent: int) -> DataFrame:
-    """The rare shingles that several `sets` have: (key, row, n, left, hub).
+def _proposals(rows: DataFrame, leading: DataFrame, per_cent: int) -> DataFrame:
+    """The rare shingles that several sets have: (key, row, n, left, hub), for the `leading` row of each set.
 
     `left` counts the shingles from this one on, the rarest first, and those under which two sets may
     have met before. The first `least_common` times that linked sets meet, both have enough left for
     the overlap that they need.
     """
-    postings = sets.select("row", "n", F.posexplode("keys").alias("at", "key")).select(
+    frequent = leading.where(F.col("copies") > FREQUENT * rows.count()).select("same", F.col("row").alias("first"))
+    once = rows.join(F.broadcast(frequent), "same", "left").where("first is null or first = row")
+    postings = once.select("row", "n", F.posexplode("keys").alias("at", "key")).select(
         "key", "row", "n", (F.col("n") - F.col("at") + least_common(per_cent) - 1).alias("left"))
-    return _with_hubs(_with_hubs(postings, per_cent).drop("hub"), per_cent)  # sets dropped first leave others alone
+    # Other copies and sets dropped first leave sets alone under their keys.
+    return _with_hubs(_with_hubs(postings, leading, per_cent).drop("hub"), leading, per_cent)
 
 
 def _neighbours(proposals: DataFrame, per_cent: int) -> DataFrame:
-    """The sets around each hub: (hub, row). Linked sets are around at least one hub together.
+    """The sets around each hub: (hub, row, before). Linked sets are around at least one hub together.
 
     They share `least_common` keys, so each can leave the hubs of fewer than half of these keys.
+    `before` has some other hubs of the set, with smaller numbers.
     """
     votes = proposals.groupBy("row", "hub").agg(F.count(F.lit(1)).alias("votes"))
     so_far = F.sum("votes").over(Window.partitionBy("row").orderBy("votes", "hub"))
+    before = F.collect_list("hub").over(Window.partitionBy("row").orderBy("hub").rowsBetween(-8, -1))
     around = stored(votes.withColumn("so_far", so_far).where(
-        F.col("so_far") > (least_common(per_cent) - 1) // 2).select("hub", "row"), "around")
+        F.col("so_far") > (least_common(per_cent) - 1) // 2).select("hub", "row", before.alias("before")), "around")
     several = around.groupBy("hub").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("hub")
     return around.join(several, "hub")
 
 
-def _links(sets: DataFrame, size: int, per_cent: int) -> DataFrame:
-    """Links that connect all linked `sets`, found by going down a tree of signatures.
+def _links(rows: DataFrame, leading: DataFrame, size: int, per_cent: int) -> DataFrame:
+    """Links that connect the `leading` ones of `rows` if their sets are linked, found by going down a tree of signatures.
 
     Its top nodes are the sets around a hub. Only if they are many, their branches hold sets of about
     one size, and leaves a part of these. Sets of two leaves that may hold a link are compared in one
     task, so no table has a row for each pair of sets.
     """
-    proposals = _proposals(sets, per_cent)
-    members = stored(_neighbours(proposals, per_cent).join(sets.select("row", "n", "surplus", *BITS), "row"), "members")
+    proposals = _proposals(rows, leading, per_cent)
+    # Bitmaps tell smaller sets apart without keys.
+    keys = proposals.where(F.col("n") > 64 * WORDS).groupBy("row").agg(F.collect_list("key").alias("keys"))
+    members = stored(_neighbours(proposals, per_cent).join(rows.select("row", "n", "surplus", *BITS), "row").join(
+        keys, "row", "left"), "members")
     for parent, node, part in (("hub", "branch", F.floor(4 * F.log2("n"))), ("branch", "leaf", F.pmod(F.xxhash64("row"), "leaves"))):
         # Equal hashes of two nodes would only add sets to compare.
         leaves = members.groupBy(parent).agg(F.ceil(F.greatest(
@@ -273,10 +321,9 @@ def _links(sets: DataFrame, size: int, per_cent: int) -> DataFrame:
     pairs = members.select(F.col("hub").alias("a"), F.col("hub").alias("b")).distinct()
     for parent, node in (("hub", "branch"), ("branch", "leaf")):
         pairs = _descend(pairs, _nodes(members, parent, node), per_cent)
-    keys = proposals.groupBy("row").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys"))
-    near = stored(meeting_sets(_below(pairs, members.select("leaf", "row").join(keys, "row").select(
-        "leaf", "row", "n", "keys")), per_cent), "near")
-    return stored(linked_sets(near.join(sets.select("row", "text"), "row").select(
+    near = stored(meeting_sets(_below(pairs, members.select(
+        "leaf", "row", "n", "keys", "before", "surplus", *BITS)), per_cent), "near")
+    return stored(linked_sets(near.join(packed_texts(rows, near), "row").select(
         "a", "b", "leaf", "row", "text"), size, per_cent), "links")
 
 
@@ -294,12 +341,10 @@ def similar_documents(docs: DataFrame, size: int = 4, per_cent: int = 85) -> Dat
     ship_code(docs.sparkSession)
     text = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
     rows = stored(shingle_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")), size, per_cent), "sets")
-    leading = stored(rows.where("n > 0").groupBy("same").agg(F.min("row").alias("row")).select("row"), "leading")
-    sets = rows.drop("doc_id").join(leading, "row")  # read again for the columns that each step needs
-    roots = connected_components(_links(sets, size, per_cent)).withColumnRenamed("node", "row")
-    first = rows.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
-    grouped = stored(sets.select("row", "same").join(first, "same").join(roots, "row", "left").select(
-        "same", "first", F.coalesce("root", "row").alias("root")), "grouped")
+    leading = stored(rows.where("n > 0").groupBy("same").agg(
+        F.min("row").alias("row"), F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "leading")
+    roots = connected_components(_links(rows, leading, size, per_cent)).withColumnRenamed("node", "row")
+    grouped = stored(leading.join(roots, "row", "left").select("same", "first", F.coalesce("root", "row").alias("root")), "grouped")
     least = stored(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "least")
     named = stored(grouped.join(least, "root").select("same", "component_id"), "named")
     return rows.select("doc_id", "n", "same").join(named, "same", "left").select(

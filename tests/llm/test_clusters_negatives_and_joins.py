@@ -1,6 +1,7 @@
 """Centroid clustering, hard negatives and the shingle join, each against a plain version on small rows."""
 
 import hashlib
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -153,6 +154,26 @@ def test_no_table_has_a_row_for_each_pair_of_near_copies(spark, monkeypatch):
     assert max(counts) <= 150 * 25  # the rare shingles of each text; there are 11,175 pairs
 
 
+def test_texts_are_fetched_only_for_sets_that_may_be_linked(spark, monkeypatch):
+    """Made-up pairs of texts: they share many rare shingles, but no more than 80 per cent of their union."""
+    texts = []
+    for pair in range(40):
+        words = [f"w{pair}_{k}" for k in range(40)]
+        texts += [" ".join(words), " ".join(["new", *words[1:20], "new", *words[21:]])]
+    fetched, link = [], signature_tree.linked_sets
+    monkeypatch.setattr(signature_tree, "linked_sets", lambda rows, *rest: fetched.append(rows.count()) or link(rows, *rest))
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == set(range(80))
+    assert fetched[0] < 40
+
+
+def test_a_filter_leaves_out_texts_that_nobody_asked_for(spark):
+    texts = spark.createDataFrame([(i << 30, f"text {i}".encode()) for i in range(200)], "row long, text binary")
+    wanted = texts.where("row % 40 = 0").select("row")
+    found = signature_tree.packed_texts(texts, wanted.union(wanted)).collect()
+    assert {(r.row, zlib.decompress(r.text)) for r in found} == {(r.row, bytes(r.text)) for r in texts.join(wanted, "row").collect()}
+
+
 def test_chains_hold_across_leaves(spark, monkeypatch):
     """Made-up texts that each overlap enough with the next one only, in three chains."""
     monkeypatch.setattr(signature_tree, "LEAF_SETS", 3)
